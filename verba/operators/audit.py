@@ -84,12 +84,16 @@ def overrun_by_id(executions: DataFrame, institutions: DataFrame, money: str = "
     )
 
 
-def overrun_by_entity(executions: DataFrame, institutions: DataFrame, money: str = "cents") -> DataFrame:
+def overrun_by_entity(
+    executions: DataFrame, institutions: DataFrame, money: str = "cents", result_type: str | None = None
+) -> DataFrame:
     """Net overrun per (name, tax_id) over execution/registry pairs, kept above zero.
 
     Names and tax ids are compared exactly; null forms its own group. A
     repeated registry row counts its id's executions twice and ids sharing
     name and tax id net together. Columns: name, tax_id, overrun.
+    ``result_type`` overrides the type of overrun (for amounts already
+    stored in whole units).
     """
     per_id = net_per_id(executions, money)
     registry = institutions.select(ID, "name", "tax_id")
@@ -98,7 +102,7 @@ def overrun_by_entity(executions: DataFrame, institutions: DataFrame, money: str
         .groupBy("name", "tax_id")
         .agg(F.sum("net").alias("overrun"))
         .where(F.col("overrun") > 0)
-        .select("name", "tax_id", F.col("overrun").cast(MONEY_TYPES[money]).alias("overrun"))
+        .select("name", "tax_id", F.col("overrun").cast(result_type or MONEY_TYPES[money]).alias("overrun"))
     )
 
 
