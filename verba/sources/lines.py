@@ -79,17 +79,21 @@ def _split(lines: DataFrame, header_field: str) -> DataFrame:
     return with_fields.where(~is_blank(F.col("_text")) & ~header)
 
 
-def scan_with_schema(lines: DataFrame, schema: StructType, header_field: str, empty_strings_null: bool) -> DataFrame:
-    """Typed rows by position: missing fields null, extra fields ignored."""
-    fields = F.col("_fields")
+def typed_columns(schema: StructType, empty_strings_null: bool, fields: Column | None = None) -> list[Column]:
+    """Typed columns by position from split fields: missing fields null, extra ignored."""
+    fields = F.col("_fields") if fields is None else fields
     cols = []
     for i, f in enumerate(schema.fields):
-        raw = field(fields, i)
-        value = typed_field(raw, f.dataType)
+        value = typed_field(field(fields, i), f.dataType)
         if isinstance(f.dataType, StringType) and empty_strings_null:
             value = empty_to_null(value)
         cols.append(value.cast(f.dataType).alias(f.name))
-    return _split(lines, header_field).select(*KEY, *cols)
+    return cols
+
+
+def scan_with_schema(lines: DataFrame, schema: StructType, header_field: str, empty_strings_null: bool) -> DataFrame:
+    """Typed rows by position from non-blank, non-header lines."""
+    return _split(lines, header_field).select(*KEY, *typed_columns(schema, empty_strings_null))
 
 
 def scan_execution_lines(lines: DataFrame, schema: StructType = EXECUTION_SCHEMA) -> DataFrame:
