@@ -274,6 +274,11 @@ def _work_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     return work_path(spark, "campaign", key, *parts)
 
 
+def model_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Where the saved encoders and tuned forest for a set of tables are kept."""
+    return _work_dir(spark, tables_dir, "model")
+
+
 def prepare_features_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare_features(
         _campaign(spark, tables_dir),
@@ -386,7 +391,7 @@ def tune_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def best_params(spark: SparkSession, tables_dir: str) -> DataFrame:
-    built = build_campaign_model(_campaign(spark, tables_dir), _work_dir(spark, tables_dir, "model"))
+    built = build_campaign_model(_campaign(spark, tables_dir), model_dir(spark, tables_dir))
     b = built["best"]
     return spark.createDataFrame(
         [(b["threshold_0"], b["threshold_1"], b["max_depth"], b["max_bins"], b["num_trees"], b["validation_f1"],
@@ -397,13 +402,13 @@ def best_params(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predict_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
     contacts = _campaign(spark, tables_dir)
-    encoders, model = saved_campaign_model(contacts, _work_dir(spark, tables_dir, "model"))
+    encoders, model = saved_campaign_model(contacts, model_dir(spark, tables_dir))
     return score_contacts(encoders, model, contacts)
 
 
 def evaluate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     contacts = _campaign(spark, tables_dir)
-    encoders, model = saved_campaign_model(contacts, _work_dir(spark, tables_dir, "model"))
+    encoders, model = saved_campaign_model(contacts, model_dir(spark, tables_dir))
     test = hashed_examples(contacts, encoders).where(F.col("side") == "test")
     return metrics.confusion_counts(forest.score(model, test))
 
