@@ -83,7 +83,7 @@ def random_side(seed: int, train_fraction: float = 0.8) -> Column:
 
 def keyed_side(key: Column, seed: int, train_fraction: float = 0.8) -> Column:
     """Seeded assignment by key: all rows of a key share a side."""
-    u = (F.xxhash64(key, F.lit(seed)) & F.lit(0x7FFFFFFF)) / F.lit(float(0x80000000))
+    u = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1_000_000)) / F.lit(1_000_000.0)
     return F.when(u < F.lit(train_fraction), F.lit("train")).otherwise(F.lit("test"))
 
 
