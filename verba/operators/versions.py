@@ -19,10 +19,19 @@ VERSION = "recorded_at"
 
 
 def latest_versions(rows: DataFrame, key: str = KEY, version: str = VERSION) -> DataFrame:
-    """One row per key: the row with the greatest version column, columns in input order."""
-    others = [c for c in rows.columns if c != key]
-    latest = rows.groupBy(key).agg(F.max_by(F.struct(*others), F.col(version)).alias("_row"))
-    return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*rows.columns)
+    """One row per key: the row with the greatest version column, columns in input order.
+
+    Rows sharing key and version are copies, so taking each column from the
+    row with the greatest version (``max_by`` per column, nulls kept) yields
+    one whole row. Per-column buffers of fixed-width types keep this a hash
+    aggregate with map-side partial aggregation; a struct-valued buffer
+    would fall back to a sort-based aggregate.
+    """
+    others = [c for c in rows.columns if c not in (key, version)]
+    latest = rows.groupBy(key).agg(
+        *[F.max_by(F.col(c), F.col(version)).alias(c) for c in others], F.max(version).alias(version)
+    )
+    return latest.select(*rows.columns)
 
 
 def merge_latest(current: DataFrame | None, batch: DataFrame, key: str = KEY, version: str = VERSION) -> DataFrame:
