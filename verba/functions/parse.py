@@ -53,6 +53,21 @@ def split_quoted(c: Column) -> Column:
     return F.transform(F.split(c, QUOTED_SEMICOLON_SPLIT, -1), unquote)
 
 
+def split_quoted_raw(c: Column) -> Column:
+    """Split at separators outside quotes, leaving fields quoted.
+
+    Pair with ``quoted_field`` to unquote only the fields a job reads; this
+    keeps the whole projection inside whole-stage code generation (a
+    higher-order ``transform`` over all fields would not be).
+    """
+    return F.split(c, QUOTED_SEMICOLON_SPLIT, -1)
+
+
+def quoted_field(fields: Column, i: int) -> Column:
+    """Field i of a raw quote-aware split, unquoted; null when the line is shorter."""
+    return unquote(F.get(fields, i))
+
+
 def field(fields: Column, i: int) -> Column:
     """Field i (0-based) of a split line, null when the line is shorter."""
     return F.get(fields, i)

@@ -61,12 +61,16 @@ def prepare_features_from_files(
     the quarantine (file_name, line_no, reason, value); encoders are fitted
     on the accepted lines only.
     """
-    typed = _typed_campaign_lines(lines)
+    # Parsed once and reused by the quarantine write, the encoder fit and
+    # the encoding pass instead of splitting every line three times.
+    typed = _typed_campaign_lines(lines).persist()
     typed.where(F.col("reason").isNotNull()).select(*L.KEY, "reason", "value").write.mode("overwrite").parquet(
         quarantine_path
     )
     accepted = typed.where(F.col("reason").isNull()).drop("reason", "value", "_fields")
-    return prepare_features(accepted, encoders_path, examples_path, keep=tuple(L.KEY))
+    examples = prepare_features(accepted, encoders_path, examples_path, keep=tuple(L.KEY))
+    typed.unpersist()
+    return examples
 
 
 def encode_new_contacts(encoders: PipelineModel, lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -24,13 +24,14 @@ from verba.functions.parse import (
     empty_to_null,
     field,
     is_blank,
+    quoted_field,
     is_digits,
     parse_amount,
     parse_day_first_date,
     parse_long,
     parse_number,
     split_plain,
-    split_quoted,
+    split_quoted_raw,
     strip_trailing_cr,
     whole_units,
 )
@@ -70,12 +71,12 @@ def typed_field(raw: Column, data_type) -> Column:
 
 
 def _split(lines: DataFrame, header_field: str) -> DataFrame:
-    """Add the quote-aware fields of each line and drop blank and header lines."""
+    """Add the raw quote-aware fields of each line and drop blank and header lines."""
     text = strip_trailing_cr(F.col("value"))
     with_fields = lines.select(*KEY, "value", text.alias("_text")).select(
-        *KEY, "value", "_text", split_quoted(F.col("_text")).alias("_fields")
+        *KEY, "value", "_text", split_quoted_raw(F.col("_text")).alias("_fields")
     )
-    header = F.trim(field(F.col("_fields"), 0)) == header_field
+    header = F.trim(quoted_field(F.col("_fields"), 0)) == header_field
     return with_fields.where(~is_blank(F.col("_text")) & ~header)
 
 
@@ -84,7 +85,7 @@ def typed_columns(schema: StructType, empty_strings_null: bool, fields: Column |
     fields = F.col("_fields") if fields is None else fields
     cols = []
     for i, f in enumerate(schema.fields):
-        value = typed_field(field(fields, i), f.dataType)
+        value = typed_field(quoted_field(fields, i), f.dataType)
         if isinstance(f.dataType, StringType) and empty_strings_null:
             value = empty_to_null(value)
         cols.append(value.cast(f.dataType).alias(f.name))
@@ -173,7 +174,7 @@ def _quarantine(split_lines: DataFrame, reason: Column) -> DataFrame:
 def validate_execution_lines(lines: DataFrame) -> DataFrame:
     """Execution lines breaking the export format, with the first failing check."""
     f = F.col("_fields")
-    g = [field(f, i) for i in range(10)]
+    g = [quoted_field(f, i) for i in range(10)]
     bad_id = _any(
         [_bad_required(parse_long(g[i])) for i in (0, 1, 2)] + [_bad_optional(g[i], parse_long(g[i])) for i in (3, 4)]
     )
@@ -191,7 +192,7 @@ def validate_execution_lines(lines: DataFrame) -> DataFrame:
 def validate_institution_lines(lines: DataFrame) -> DataFrame:
     """Registry lines breaking the export format, with the first failing check."""
     f = F.col("_fields")
-    g = [field(f, i) for i in range(4)]
+    g = [quoted_field(f, i) for i in range(4)]
     reason = (
         F.when(F.size(f) != 4, "field_count")
         .when(_bad_required(parse_long(g[0])), "bad_id")
@@ -209,7 +210,7 @@ def campaign_line_reason(f: Column) -> Column:
     """First check a split campaign line fails, or null when it can be encoded."""
 
     def g(name: str) -> Column:
-        return field(f, CAMPAIGN_POSITIONS[name])
+        return quoted_field(f, CAMPAIGN_POSITIONS[name])
 
     bad_number = _any([parse_number(g(n)).isNull() for n in NUMERIC_FEATURES]) | ~F.coalesce(
         is_digits(g("duration")), F.lit(False)
