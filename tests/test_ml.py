@@ -143,3 +143,16 @@ def test_leak_free_split_puts_no_contact_on_both_sides(spark, sf001):
     assert not train & test
     inner = sided.where("side = 'train'").groupBy("contact_id").agg(F.count_distinct("inner").alias("n"))
     assert inner.where("n > 1").count() == 0
+
+
+def test_feature_importances_name_every_slot_and_sum_to_one(spark, sf0001):
+    from verba.session import work_path
+
+    campaign = read_table(spark, sf0001, "campaign")
+    folder = work_path(spark, "importances-test")
+    campaign_jobs.build_campaign_model(campaign, folder, parallelism=8)
+    encoders, model = campaign_jobs.load_campaign_model(folder)
+    importances = model.featureImportances.toArray()
+    assert len(importances) == len(enc.feature_names(encoders))
+    assert math.isclose(float(importances.sum()), 1.0, rel_tol=1e-9)
+    assert (importances >= 0).all()

@@ -425,3 +425,18 @@ def train_classifier_reference_order(spark: SparkSession, tables_dir: str) -> Da
 def train_classifier_leak_free(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = train_leak_free(_campaign(spark, tables_dir), _work_dir(spark, tables_dir, "leak_free"))
     return result.summary
+
+
+def feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of every feature slot in the saved tuned forest, named by input column.
+
+    Importances come from the fitted trees (normalised to sum to 1); slot
+    names come from the saved encoders, so the report reads the model back
+    in terms of campaign columns and values.
+    """
+    contacts = _campaign(spark, tables_dir)
+    encoders, model = saved_campaign_model(contacts, model_dir(spark, tables_dir))
+    importances = model.featureImportances.toArray().tolist()
+    layout = enc.feature_names(encoders)
+    rows = [(i, layout[i], float(v)) for i, v in enumerate(importances)]
+    return spark.createDataFrame(rows, "slot int, feature string, importance double")
