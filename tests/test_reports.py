@@ -77,3 +77,12 @@ def test_entity_grain_in_cents(spark, inputs):
     assert rows == [("Beta", "222", Decimal("0.40")), ("Delta", "444", Decimal("20.50"))]
     by_id = sorted(tuple(r) for r in audit.overrun_by_id(executions, institutions).collect())
     assert by_id == [(1, Decimal("50.00"), "Alpha"), (3, Decimal("0.40"), "Beta"), (5, Decimal("20.50"), "Delta")]
+
+
+def test_text_report_keeps_amounts_beyond_sixteen_digits(spark):
+    folder = scratch_dir()
+    inst = write_lines(spark, "7;1;Big;1", folder, "institution_lines")
+    # Made-up execution with a 20-digit total.
+    execs = write_lines(spark, "1;1;7;;;1.00;12345678901234567890.00;;;", folder, "execution_lines")
+    report = audit_reports.audit_by_id_text_report(spark, inst, execs, os.path.join(folder, "big"), now=NOW)
+    assert [tuple(r) for r in report.rows.collect()] == [(7, Decimal("12345678901234567889.00"), "Big")]

@@ -83,14 +83,18 @@ def parse_long(c: Column) -> Column:
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
 
 
-def parse_amount(c: Column) -> Column:
+def parse_amount(c: Column, whole_digits: int = 16) -> Column:
     """Money to the cent written as a plain decimal (see AMOUNT_PATTERN); else null.
 
     Decimal commas, thousands separators, currency signs and words such as
-    n/d are rejected rather than misread.
+    n/d are rejected rather than misread. ``whole_digits`` bounds the digits
+    before the point (16 fits decimal(18,2); up to 35 is accepted).
     """
     t = F.trim(c)
-    return F.when(t.rlike(AMOUNT_PATTERN), t.try_cast(MONEY_TYPE))
+    if whole_digits == 16:
+        return F.when(t.rlike(AMOUNT_PATTERN), t.try_cast(MONEY_TYPE))
+    pattern = rf"^-?[0-9]{{1,{whole_digits}}}(\.[0-9]{{1,2}})?$"
+    return F.when(t.rlike(pattern), t.try_cast(f"decimal({whole_digits + 2},2)"))
 
 
 def parse_number(c: Column) -> Column:

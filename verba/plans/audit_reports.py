@@ -27,6 +27,9 @@ from verba.sources import lines as L
 from verba.sources.sinks import timestamped_folder, write_csv_report, write_text_report
 
 ENTITY_SQL_PATH = os.path.join(os.path.dirname(__file__), "overrun_by_entity.sql")
+# The per-id text report accepts any plain decimal amount that keeps the
+# exact sum within decimal(38,2).
+TEXT_REPORT_WHOLE_DIGITS = 35
 
 
 @dataclass
@@ -51,7 +54,11 @@ def _execution_rejects(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(F.size(f) < 7, "missing_field")
         .when(parse_long(field(f, 2)).isNull(), "bad_id")
-        .when(parse_amount(field(f, 5)).isNull() | parse_amount(field(f, 6)).isNull(), "bad_amount")
+        .when(
+            parse_amount(field(f, 5), TEXT_REPORT_WHOLE_DIGITS).isNull()
+            | parse_amount(field(f, 6), TEXT_REPORT_WHOLE_DIGITS).isNull(),
+            "bad_amount",
+        )
     )
     return lines.select("file_name", "line_no", F.lit("execution").alias("source"), reason.alias("reason"), "value")
 
@@ -76,7 +83,7 @@ def audit_by_id_text_report(
     inst_lines = L.read_lines(spark, institution_lines)
     exec_lines = L.read_lines(spark, execution_lines)
     pairs = L.parse_institution_pairs(inst_lines)
-    deltas = L.parse_execution_deltas(exec_lines)
+    deltas = L.parse_execution_deltas(exec_lines, whole_digits=TEXT_REPORT_WHOLE_DIGITS)
     per_id = deltas.groupBy("institution_id").agg(F.sum("delta").alias("net")).where(F.col("net") > 0)
     rows = (
         per_id.join(pairs.select("institution_id", "name"), "institution_id")

@@ -126,28 +126,32 @@ def parse_institution_pairs(lines: DataFrame) -> DataFrame:
     )
 
 
-def execution_delta_fields(lines: DataFrame) -> DataFrame:
+def execution_delta_fields(lines: DataFrame, whole_digits: int = 16) -> DataFrame:
     """Plain-split id and amounts of execution lines (null where unparsable)."""
     fields = split_plain(strip_trailing_cr(F.col("value")))
     return lines.select(*KEY, "value", fields.alias("f")).select(
         *KEY,
         "value",
         parse_long(field(F.col("f"), 2)).alias("institution_id"),
-        parse_amount(field(F.col("f"), 5)).alias("contract_value"),
-        parse_amount(field(F.col("f"), 6)).alias("total_value"),
+        parse_amount(field(F.col("f"), 5), whole_digits).alias("contract_value"),
+        parse_amount(field(F.col("f"), 6), whole_digits).alias("total_value"),
     )
 
 
-def parse_execution_deltas(lines: DataFrame, sentinel: int = -1) -> DataFrame:
-    """(institution_id, executed minus contracted) per parsable line, sentinel dropped."""
-    parsed = execution_delta_fields(lines)
+def parse_execution_deltas(lines: DataFrame, sentinel: int = -1, whole_digits: int = 16) -> DataFrame:
+    """(institution_id, executed minus contracted) per parsable line, sentinel dropped.
+
+    Amounts have at most ``whole_digits`` digits before the point; the delta
+    is decimal(whole_digits + 3, 2).
+    """
+    parsed = execution_delta_fields(lines, whole_digits)
     ok = (
         F.col("institution_id").isNotNull()
         & F.col("contract_value").isNotNull()
         & F.col("total_value").isNotNull()
         & (F.col("institution_id") != sentinel)
     )
-    delta = (F.col("total_value") - F.col("contract_value")).cast("decimal(19,2)")
+    delta = (F.col("total_value") - F.col("contract_value")).cast(f"decimal({whole_digits + 3},2)")
     return parsed.where(ok).select(*KEY, "institution_id", delta.alias("delta"))
 
 
@@ -381,10 +385,17 @@ AUDIT_BY_ENTITY_REPORT_SQL = (
     + " GROUP BY i.name, i.tax_id HAVING sum(e.t - e.c) > 0"
 )
 
-# The per-id text report's rows: plainly split lines, netted per id.
+_WIDE_DELTAS_SQL = (
+    PARSE_EXECUTION_DELTAS_SQL.replace("{1,16}", "{1,35}")
+    .replace("DECIMAL(18,2)", "DECIMAL(37,2)")
+    .replace("DECIMAL(19,2)", "DECIMAL(38,2)")
+)
+
+# The per-id text report's rows: plainly split lines, netted per id; amounts
+# may have up to 35 whole digits.
 AUDIT_BY_ID_REPORT_SQL = f"""
 WITH pairs AS ({PARSE_INSTITUTION_PAIRS_SQL}),
-deltas AS ({PARSE_EXECUTION_DELTAS_SQL}),
+deltas AS ({_WIDE_DELTAS_SQL}),
 per_id AS (SELECT institution_id, sum(delta) AS net FROM deltas GROUP BY institution_id HAVING sum(delta) > 0)
 SELECT p.institution_id, CAST(p.net AS DECIMAL(38,2)) AS overrun, q.name
 FROM per_id p JOIN pairs q ON q.institution_id = p.institution_id
