@@ -129,6 +129,16 @@ class BucketedLatestTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.parquet(self.root).select(*self.schema.fieldNames())
 
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """Stored rows whose key occurs in ``keys``, reading only the buckets those keys hash to."""
+        if not self.exists():
+            return self.spark.createDataFrame([], self.schema)
+        wanted = keys.select(self.key).distinct().withColumn(BUCKET, _bucket([self.key], self.buckets))
+        # At most `buckets` rows: a bounded broadcast that prunes bucket folders.
+        touched = F.broadcast(wanted.select(BUCKET).distinct())
+        stored = self.spark.read.parquet(self.root).join(touched, BUCKET, "left_semi")
+        return stored.join(wanted, [self.key, BUCKET], "left_semi").select(*self.schema.fieldNames())
+
     def merge(self, batch: DataFrame) -> None:
         """Upsert a batch; re-merging rows already merged changes nothing."""
         fresh = latest_versions(batch.select(*self.schema.fieldNames()), self.key, self.version).withColumn(

@@ -157,7 +157,7 @@ def overrun_current_merge_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         if not report.is_committed(batch_id):
             newest = latest_versions(batch, KEY, VERSION)
-            old = state.read().join(newest.select(KEY), KEY, "left_semi")
+            old = state.rows_for(newest)
             o = old.select(KEY, F.col(VERSION).alias("_old_version"))
             newer = newest.join(o, KEY, "left").where(
                 F.col("_old_version").isNull() | (F.col(VERSION) > F.col("_old_version"))
