@@ -27,6 +27,9 @@ MAX_DEPTHS = [5, 10, 15]
 MAX_BINS = [5, 10, 20]
 NUM_TREES = [5, 10, 20]
 DEFAULT_SEED = 42
+# Forests fitted at once during tuning. Each fit caches its own bagged copy
+# of the training rows, so lower this when the training set is large.
+DEFAULT_PARALLELISM = 8
 
 GRID_COLUMNS = "threshold_0 double, threshold_1 double, max_depth int, max_bins int, num_trees int"
 
@@ -112,7 +115,7 @@ def grid_search(
     validation_rows: DataFrame,
     seed: int = DEFAULT_SEED,
     settings: list[ForestSettings] | None = None,
-    parallelism: int = 4,
+    parallelism: int = DEFAULT_PARALLELISM,
 ) -> DataFrame:
     """validation_f1 of every (thresholds, depth, bins, trees) candidate.
 

@@ -24,6 +24,7 @@ from verba.session import cut_lineage, read_table, table_path, work_path
 from verba.sources import lines as L
 
 SEED = forest.DEFAULT_SEED
+DEFAULT_PARALLELISM = forest.DEFAULT_PARALLELISM
 
 
 # ---------------------------------------------------------------- encoding
@@ -139,7 +140,7 @@ def _refit_best(train: DataFrame, best: dict, seed: int) -> RandomForestClassifi
     return forest.set_thresholds(forest.fit_forest(train, settings, seed), best["threshold_0"], best["threshold_1"])
 
 
-def tune_on_hashed_train(contacts: DataFrame, encoders: PipelineModel, seed: int = SEED, parallelism: int = 4):
+def tune_on_hashed_train(contacts: DataFrame, encoders: PipelineModel, seed: int = SEED, parallelism: int = DEFAULT_PARALLELISM):
     """Grid search on the rebalanced hashed train side with a seeded 80/20 row hold-out.
 
     Returns (scores of all 162 candidates, rebalanced train rows, test rows).
@@ -155,7 +156,7 @@ def tune_on_hashed_train(contacts: DataFrame, encoders: PipelineModel, seed: int
     return scores, held, test
 
 
-def build_campaign_model(contacts: DataFrame, model_dir: str, seed: int = SEED, parallelism: int = 4) -> dict:
+def build_campaign_model(contacts: DataFrame, model_dir: str, seed: int = SEED, parallelism: int = DEFAULT_PARALLELISM) -> dict:
     """Fit encoders, tune the forest grid, refit the winner and save both.
 
     Encoders go to ``model_dir/encoders`` and the tuned forest (with its
@@ -201,7 +202,7 @@ def score_contacts(encoders: PipelineModel, model: RandomForestClassificationMod
 
 
 def train_reference_order(
-    contacts: DataFrame, work_dir: str, seed: int = SEED, parallelism: int = 4
+    contacts: DataFrame, work_dir: str, seed: int = SEED, parallelism: int = DEFAULT_PARALLELISM
 ) -> TrainingResult:
     """Training in the project's order: encode, oversample, split at random, tune, evaluate.
 
@@ -229,7 +230,7 @@ def train_reference_order(
     return TrainingResult(summary, scores, confusion, model, model_path, encoders_path)
 
 
-def train_leak_free(contacts: DataFrame, work_dir: str, seed: int = SEED, parallelism: int = 4) -> TrainingResult:
+def train_leak_free(contacts: DataFrame, work_dir: str, seed: int = SEED, parallelism: int = DEFAULT_PARALLELISM) -> TrainingResult:
     """Training that splits by contact before any copying.
 
     Train and test sides come from the MD5 bucket of contact_id; tuning
