@@ -86,3 +86,18 @@ def test_text_report_keeps_amounts_beyond_sixteen_digits(spark):
     execs = write_lines(spark, "1;1;7;;;1.00;12345678901234567890.00;;;", folder, "execution_lines")
     report = audit_reports.audit_by_id_text_report(spark, inst, execs, os.path.join(folder, "big"), now=NOW)
     assert [tuple(r) for r in report.rows.collect()] == [(7, Decimal("12345678901234567889.00"), "Big")]
+
+
+def test_reports_read_raw_text_exports(spark):
+    folder = scratch_dir()
+    os.makedirs(os.path.join(folder, "inst"))
+    os.makedirs(os.path.join(folder, "exec"))
+    with open(os.path.join(folder, "inst", "Instituicao.csv"), "w") as f:
+        f.write(INSTITUTIONS + "\n")
+    with open(os.path.join(folder, "exec", "ExecucaoFinanceira.csv"), "w", newline="") as f:
+        f.write(EXECUTIONS.replace("\n", "\r\n") + "\r\n")
+    inst, execs = os.path.join(folder, "inst"), os.path.join(folder, "exec")
+    by_id = audit_reports.audit_by_id_text_report(spark, inst, execs, os.path.join(folder, "t"), now=NOW, fmt="text")
+    assert sorted(r.institution_id for r in by_id.rows.collect()) == [1, 3, 5]
+    whole = audit_reports.audit_by_entity_sql_report(spark, inst, execs, os.path.join(folder, "s"), now=NOW, fmt="text")
+    assert [tuple(r) for r in whole.rows.collect()] == [("Delta", "444", Decimal(21))]

@@ -1,7 +1,8 @@
 """Whole audit jobs from raw export lines to written reports.
 
-Each job takes the locations of the two line tables (registry and
-executions) and an output prefix, and writes its report to a new folder
+Each job takes the locations of the registry and execution exports (line
+tables, or folders of raw text files with ``fmt="text"``) and an output
+prefix, and writes its report to a new folder
 named after the prefix and the run time. Three forms exist:
 
 * per id, from plainly split lines, as ``id;overrun;name`` text, with a
@@ -70,6 +71,7 @@ def audit_by_id_text_report(
     output_prefix: str,
     now: dt.datetime | None = None,
     preview_rows: int = 10,
+    fmt: str = "parquet",
 ) -> Report:
     """Per-id overrun audit from raw lines, written as ``id;overrun;name`` text.
 
@@ -80,8 +82,8 @@ def audit_by_id_text_report(
     each id is netted, ids above zero are kept and paired with every
     accepted registry line of the id.
     """
-    inst_lines = L.read_lines(spark, institution_lines)
-    exec_lines = L.read_lines(spark, execution_lines)
+    inst_lines = L.read_lines(spark, institution_lines, fmt)
+    exec_lines = L.read_lines(spark, execution_lines, fmt)
     pairs = L.parse_institution_pairs(inst_lines)
     deltas = L.parse_execution_deltas(exec_lines, whole_digits=TEXT_REPORT_WHOLE_DIGITS)
     per_id = deltas.groupBy("institution_id").agg(F.sum("delta").alias("net")).where(F.col("net") > 0)
@@ -100,9 +102,9 @@ def audit_by_id_text_report(
     return Report(rows, folder, spark.read.parquet(quarantine_folder), quarantine_folder, preview)
 
 
-def _whole_unit_tables(spark: SparkSession, institution_lines: str, execution_lines: str):
-    institutions = L.scan_institution_lines(L.read_lines(spark, institution_lines)).drop("file_name", "line_no")
-    executions = L.scan_execution_lines(L.read_lines(spark, execution_lines), EXECUTION_WHOLE_UNITS_SCHEMA).drop(
+def _whole_unit_tables(spark: SparkSession, institution_lines: str, execution_lines: str, fmt: str):
+    institutions = L.scan_institution_lines(L.read_lines(spark, institution_lines, fmt)).drop("file_name", "line_no")
+    executions = L.scan_execution_lines(L.read_lines(spark, execution_lines, fmt), EXECUTION_WHOLE_UNITS_SCHEMA).drop(
         "file_name", "line_no"
     )
     return institutions, executions
@@ -114,9 +116,10 @@ def audit_by_entity_csv_report(
     execution_lines: str,
     output_prefix: str,
     now: dt.datetime | None = None,
+    fmt: str = "parquet",
 ) -> Report:
     """Per-entity overrun in whole units from lines read with declared schemas, as CSV."""
-    institutions, executions = _whole_unit_tables(spark, institution_lines, execution_lines)
+    institutions, executions = _whole_unit_tables(spark, institution_lines, execution_lines, fmt)
     rows = audit.overrun_by_entity(executions, institutions, result_type="decimal(21,0)").cache()
     folder = write_csv_report(rows, timestamped_folder(output_prefix, now))
     return Report(rows, folder)
@@ -133,13 +136,14 @@ def audit_by_entity_sql_report(
     execution_lines: str,
     output_prefix: str,
     now: dt.datetime | None = None,
+    fmt: str = "parquet",
 ) -> Report:
     """The per-entity audit as one SQL statement over views ``institutions`` and ``executions``.
 
     The result is cached so later actions (the report write, previews,
     counts) reuse it instead of re-running the scan and aggregation.
     """
-    institutions, executions = _whole_unit_tables(spark, institution_lines, execution_lines)
+    institutions, executions = _whole_unit_tables(spark, institution_lines, execution_lines, fmt)
     institutions.createOrReplaceTempView("institutions")
     executions.createOrReplaceTempView("executions")
     rows = spark.sql(entity_sql()).cache()

@@ -16,7 +16,7 @@ Two splitting rules exist, as in the project's programs:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, DoubleType, LongType, StringType, StructType
 
@@ -47,11 +47,39 @@ from verba.schemas import (
 KEY = ["file_name", "line_no"]
 
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Read a line table (Parquet with file_name, line_no, value)."""
+def read_lines(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
+    """Read export lines: a line table (Parquet with file_name, line_no, value) or raw text files."""
+    if fmt == "text":
+        return read_text_lines(spark, location)
     return spark.read.parquet(location).select(*KEY, "value")
 
 
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw text files as a line table, numbering lines 1, 2, ... within each file.
+
+    Files are split across tasks as usual. Every split knows its byte
+    offset in the file (``_metadata.file_block_start``) and reads its lines
+    in order, so a line's number is the count of lines in the earlier
+    splits of its file plus its position in its own split. Only one row
+    per split is aggregated and joined back; lines are never grouped or
+    sorted. Lines end at '\n' only, so a trailing carriage return stays
+    in the value (the parsers remove it).
+    """
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        "value",
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+    )
+    blocks = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    numbered = raw.join(blocks.select("_path", "_block", "_first", "_before"), ["_path", "_block"])
+    line_no = F.col("_before") + (F.col("_row") - F.col("_first")) + F.lit(1)
+    return numbered.select("file_name", line_no.cast("bigint").alias("line_no"), "value")
+
+
 def typed_field(raw: Column, data_type) -> Column:
     """Convert one raw field to its declared type; unparsable text becomes null."""
     if isinstance(data_type, LongType):
