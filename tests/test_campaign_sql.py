@@ -24,3 +24,30 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, query, sql):
     tables = request.getfixturevalue(which)
     assert_matches(query(spark, tables), sql, tables)
+
+
+ENCODING_CASES = [
+    (q.index_categories, encoding.INDEX_CATEGORIES_SQL),
+    (q.feature_layout, encoding.FEATURE_LAYOUT_SQL),
+    (q.prepare_features_query, encoding.PREPARE_FEATURES_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", ENCODING_CASES, ids=[c[0].__name__ for c in ENCODING_CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_encoding_matches_reference_sql(spark, request, which, query, sql):
+    tables = request.getfixturevalue(which)
+    assert_matches(query(spark, tables), sql, tables)
+
+
+FILE_CASES = [
+    (q.prepare_features_from_files_query, q.PREPARE_FEATURES_FROM_FILES_SQL),
+    (q.encode_new_contacts_query, q.ENCODE_NEW_CONTACTS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", FILE_CASES, ids=[c[0].__name__ for c in FILE_CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_file_encoding_matches_reference_sql(spark, request, which, query, sql):
+    tables = request.getfixturevalue(which)
+    assert_matches(query(spark, tables), sql, tables)

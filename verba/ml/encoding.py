@@ -59,6 +59,11 @@ def feature_pipeline(
     return Pipeline(stages=[indexer, encoder, assembler])
 
 
+def fit_indexer(contacts: DataFrame, **kwargs) -> StringIndexerModel:
+    """Fit only the frequency indexer of the feature pipeline (categories and label)."""
+    return feature_pipeline(**kwargs).getStages()[0].fit(contacts)
+
+
 def fit_encoders(contacts: DataFrame, **kwargs) -> PipelineModel:
     return feature_pipeline(**kwargs).fit(contacts)
 
@@ -136,3 +141,75 @@ SELECT column_name, value, rows,
        CAST(row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, value ASC) - 1 AS INTEGER) AS index
 FROM counts
 """
+
+
+def vocabulary_sql(columns, source: str = "campaign") -> str:
+    """DuckDB CTEs ``counts`` and ``vocab`` (column_name, value, i, k) over a source table."""
+    long = "\n  UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value FROM {source}" for c in columns)
+    return f"""long AS (
+  {long}),
+counts AS (SELECT column_name, value, count(*) AS rows FROM long GROUP BY column_name, value),
+vocab AS (
+  SELECT column_name, value,
+         row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, value ASC) - 1 AS i,
+         count(*) OVER (PARTITION BY column_name) AS k
+  FROM counts)"""
+
+
+ALL_INDEXED = (*CATEGORICAL_FEATURES, LABEL_SOURCE)
+
+
+def _joins(rows: str) -> str:
+    return "\n".join(
+        f"JOIN vocab v_{c} ON v_{c}.column_name = '{c}' AND v_{c}.value = {rows}.{c}" for c in ALL_INDEXED
+    )
+
+
+INDEX_CATEGORIES_SQL = f"""
+WITH {vocabulary_sql(ALL_INDEXED)}
+SELECT c.contact_id,
+       {", ".join(f"CAST(v_{c}.i AS DOUBLE) AS {c}_index" for c in CATEGORICAL_FEATURES)},
+       CAST(v_{LABEL_SOURCE}.i AS DOUBLE) AS label
+FROM campaign c
+{_joins("c")}
+"""
+
+_ONE_HOT = " || ".join(
+    f"list_transform(range(v_{c}.k - 1), lambda x: CASE WHEN x = v_{c}.i THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END)"
+    for c in CATEGORICAL_FEATURES
+)
+
+
+def encoded_sql(rows: str, keys: list[str]) -> str:
+    """SELECT of keys, the feature array and the label over ``rows`` joined to ``vocab``."""
+    return f"""SELECT {", ".join(f"r.{k}" for k in keys)},
+       [{", ".join(f"r.{n}" for n in NUMERIC_FEATURES)}] || {_ONE_HOT} AS features,
+       CAST(v_{LABEL_SOURCE}.i AS DOUBLE) AS label
+FROM {rows} r
+{_joins("r")}"""
+
+
+PREPARE_FEATURES_SQL = f"""
+WITH {vocabulary_sql(ALL_INDEXED)}
+{encoded_sql("campaign", ["contact_id"])}
+"""
+
+_ORDER = ", ".join(f"('{c}', {i})" for i, c in enumerate(CATEGORICAL_FEATURES))
+_NUMERIC_SLOTS = ", ".join(f"({i}, '{n}')" for i, n in enumerate(NUMERIC_FEATURES))
+
+FEATURE_LAYOUT_SQL = f"""
+WITH {vocabulary_sql(CATEGORICAL_FEATURES)},
+block_order(column_name, pos) AS (VALUES {_ORDER}),
+widths AS (
+  SELECT b.column_name, b.pos, max(v.k) - 1 AS width FROM block_order b JOIN vocab v USING (column_name)
+  GROUP BY b.column_name, b.pos),
+offsets AS (
+  SELECT column_name, {len(NUMERIC_FEATURES)} + coalesce(sum(width) OVER (ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS start
+  FROM widths)
+SELECT CAST(slot AS INTEGER) AS slot, feature FROM (
+  SELECT * FROM (VALUES {_NUMERIC_SLOTS}) n(slot, feature)
+  UNION ALL
+  SELECT o.start + v.i AS slot, v.column_name || '=' || v.value AS feature
+  FROM vocab v JOIN offsets o USING (column_name)
+  WHERE v.i < v.k - 1)
+"""

@@ -317,7 +317,7 @@ def category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def index_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     contacts = _campaign(spark, tables_dir)
-    indexer = enc.fit_encoders(contacts.drop("duration")).stages[0]
+    indexer = enc.fit_indexer(contacts)
     return indexer.transform(contacts).select(
         "contact_id", *[enc.index_column(c) for c in CATEGORICAL_FEATURES], enc.LABEL
     )
@@ -441,3 +441,23 @@ def feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = enc.feature_names(encoders)
     rows = [(i, layout[i], float(v)) for i, v in enumerate(importances)]
     return spark.createDataFrame(rows, "slot int, feature string, importance double")
+
+
+# Reference SQL (DuckDB dialect) for the two line-based encoding jobs.
+PREPARE_FEATURES_FROM_FILES_SQL = (
+    L.CAMPAIGN_TYPED_SQL
+    + ", accepted AS (SELECT * FROM typed WHERE reason IS NULL), "
+    + enc.vocabulary_sql(enc.ALL_INDEXED, "accepted")
+    + "\n"
+    + enc.encoded_sql("accepted", ["file_name", "line_no"])
+)
+
+ENCODE_NEW_CONTACTS_SQL = (
+    L.CAMPAIGN_TYPED_SQL
+    + ", usable AS (SELECT * FROM typed WHERE n = 21 AND "
+    + " AND ".join(f"{c} IS NOT NULL" for c in NUMERIC_FEATURES)
+    + "), "
+    + enc.vocabulary_sql(enc.ALL_INDEXED, "campaign")
+    + "\n"
+    + enc.encoded_sql("usable", ["file_name", "line_no"])
+)

@@ -428,3 +428,10 @@ per_id AS (SELECT institution_id, sum(delta) AS net FROM deltas GROUP BY institu
 SELECT p.institution_id, CAST(p.net AS DECIMAL(38,2)) AS overrun, q.name
 FROM per_id p JOIN pairs q ON q.institution_id = p.institution_id
 """
+
+
+# Typed campaign lines (CTE ``typed``) with the first failing encoding check.
+CAMPAIGN_TYPED_SQL = (
+    _split_cte("campaign_lines", "age")
+    + f", typed AS (SELECT file_name, line_no, len(f) AS n, {_CAMPAIGN_COLS}, {_CAMPAIGN_REASON} AS reason FROM k)"
+)
