@@ -23,8 +23,10 @@ DAY_FIRST_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 DIGITS_PATTERN = r"^[0-9]+$"
 
 # Splits at every separator that is followed by an even number of quotes,
-# that is, at separators outside a quoted field.
-QUOTED_SEMICOLON_SPLIT = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# that is, at separators outside a quoted field. The quantifiers are
+# possessive: quote and non-quote runs cannot overlap, so giving back
+# characters never helps and only costs time.
+QUOTED_SEMICOLON_SPLIT = ';(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
 MONEY_TYPE = "decimal(18,2)"
 WHOLE_UNITS_TYPE = "decimal(10,0)"
@@ -43,9 +45,14 @@ def split_plain(c: Column) -> Column:
 
 
 def unquote(c: Column) -> Column:
-    """Strip the enclosing quotes of a quoted field and undouble inner quotes."""
-    inner = F.regexp_extract(c, r'^"((?s).*)"$', 1)
-    return F.when(c.rlike(r'^"(?s).*"$'), F.regexp_replace(inner, '""', '"')).otherwise(c)
+    """Strip the enclosing quotes of a quoted field and undouble inner quotes.
+
+    Plain string functions, no regular expressions: this runs once per
+    field of every line.
+    """
+    quoted = (F.length(c) >= 2) & c.startswith('"') & c.endswith('"')
+    inner = c.substr(F.lit(2), F.length(c) - F.lit(2))
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(c)
 
 
 def split_quoted(c: Column) -> Column:
@@ -56,11 +63,23 @@ def split_quoted(c: Column) -> Column:
 def split_quoted_raw(c: Column) -> Column:
     """Split at separators outside quotes, leaving fields quoted.
 
+    Lines without any quote take the plain split, which gives the same
+    fields at a fraction of the cost of the quote-aware pattern.
+
     Pair with ``quoted_field`` to unquote only the fields a job reads; this
     keeps the whole projection inside whole-stage code generation (a
     higher-order ``transform`` over all fields would not be).
     """
-    return F.split(c, QUOTED_SEMICOLON_SPLIT, -1)
+    return F.when(F.instr(c, '"') > 0, F.split(c, QUOTED_SEMICOLON_SPLIT, -1)).otherwise(F.split(c, ";", -1))
+
+
+def first_field_is(c: Column, name: str) -> Column:
+    """True when the first quote-aware field, unquoted and trimmed, equals ``name``.
+
+    Decided on the text itself so that filtering header lines never needs
+    the split.
+    """
+    return c.rlike(f'^( *{name} *|" *{name} *")(;|$)')
 
 
 def quoted_field(fields: Column, i: int) -> Column:

@@ -23,6 +23,7 @@ from pyspark.sql.types import DateType, DecimalType, DoubleType, LongType, Strin
 from verba.functions.parse import (
     empty_to_null,
     field,
+    first_field_is,
     is_blank,
     quoted_field,
     is_digits,
@@ -98,22 +99,39 @@ def typed_field(raw: Column, data_type) -> Column:
     raise TypeError(f"no parser for {data_type}")
 
 
-def _split(lines: DataFrame, header_field: str) -> DataFrame:
-    """Add the raw quote-aware fields of each line and drop blank and header lines."""
+def q(i: int) -> Column:
+    """The unquoted field i of a line prepared by ``_split`` (null when missing)."""
+    return F.col(f"_q{i}")
+
+
+def _split(lines: DataFrame, header_field: str, n_fields: int) -> DataFrame:
+    """Drop blank and header lines; add the raw split and each unquoted field as a column.
+
+    Every field is unquoted once into its own column (``_q0``...). The
+    fields come out of a one-row generator, which the optimizer cannot push
+    filters beneath, so a later predicate on a validation reason refers to
+    these columns instead of being re-expanded into the whole split per
+    field (which would outgrow the 64 KB limit of generated code).
+    """
     text = strip_trailing_cr(F.col("value"))
-    with_fields = lines.select(*KEY, "value", text.alias("_text")).select(
-        *KEY, "value", "_text", split_quoted_raw(F.col("_text")).alias("_fields")
+    kept = lines.select(*KEY, "value", text.alias("_text")).where(
+        ~is_blank(F.col("_text")) & ~first_field_is(F.col("_text"), header_field)
+    )
+    # The split is computed once per line in its own projection; the
+    # generator only reads its elements.
+    split = kept.select(*KEY, "value", "_text", split_quoted_raw(F.col("_text")).alias("_split"))
+    fields = F.col("_split")
+    parsed = F.struct(
+        fields.alias("_fields"), *[quoted_field(fields, i).alias(f"_q{i}") for i in range(n_fields)]
     )
-    header = F.trim(quoted_field(F.col("_fields"), 0)) == header_field
-    return with_fields.where(~is_blank(F.col("_text")) & ~header)
+    return split.select(*KEY, "value", "_text", F.inline(F.array(parsed)))
 
 
-def typed_columns(schema: StructType, empty_strings_null: bool, fields: Column | None = None) -> list[Column]:
-    """Typed columns by position from split fields: missing fields null, extra ignored."""
-    fields = F.col("_fields") if fields is None else fields
+def typed_columns(schema: StructType, empty_strings_null: bool) -> list[Column]:
+    """Typed columns by position from the unquoted fields: missing fields null, extra ignored."""
     cols = []
     for i, f in enumerate(schema.fields):
-        value = typed_field(quoted_field(fields, i), f.dataType)
+        value = typed_field(q(i), f.dataType)
         if isinstance(f.dataType, StringType) and empty_strings_null:
             value = empty_to_null(value)
         cols.append(value.cast(f.dataType).alias(f.name))
@@ -122,7 +140,7 @@ def typed_columns(schema: StructType, empty_strings_null: bool, fields: Column |
 
 def scan_with_schema(lines: DataFrame, schema: StructType, header_field: str, empty_strings_null: bool) -> DataFrame:
     """Typed rows by position from non-blank, non-header lines."""
-    return _split(lines, header_field).select(*KEY, *typed_columns(schema, empty_strings_null))
+    return _split(lines, header_field, len(schema.fields)).select(*KEY, *typed_columns(schema, empty_strings_null))
 
 
 def scan_execution_lines(lines: DataFrame, schema: StructType = EXECUTION_SCHEMA) -> DataFrame:
@@ -206,7 +224,7 @@ def _quarantine(split_lines: DataFrame, reason: Column) -> DataFrame:
 def validate_execution_lines(lines: DataFrame) -> DataFrame:
     """Execution lines breaking the export format, with the first failing check."""
     f = F.col("_fields")
-    g = [quoted_field(f, i) for i in range(10)]
+    g = [q(i) for i in range(10)]
     bad_id = _any(
         [_bad_required(parse_long(g[i])) for i in (0, 1, 2)] + [_bad_optional(g[i], parse_long(g[i])) for i in (3, 4)]
     )
@@ -218,13 +236,13 @@ def validate_execution_lines(lines: DataFrame) -> DataFrame:
         .when(bad_amount, "bad_amount")
         .when(bad_date, "bad_date")
     )
-    return _quarantine(_split(lines, "execution_id"), reason)
+    return _quarantine(_split(lines, "execution_id", 10), reason)
 
 
 def validate_institution_lines(lines: DataFrame) -> DataFrame:
     """Registry lines breaking the export format, with the first failing check."""
     f = F.col("_fields")
-    g = [quoted_field(f, i) for i in range(4)]
+    g = [q(i) for i in range(4)]
     reason = (
         F.when(F.size(f) != 4, "field_count")
         .when(_bad_required(parse_long(g[0])), "bad_id")
@@ -232,7 +250,7 @@ def validate_institution_lines(lines: DataFrame) -> DataFrame:
         .when(g[2] == "", "missing_name")
         .when(g[3] == "", "missing_tax_id")
     )
-    return _quarantine(_split(lines, "institution_id"), reason)
+    return _quarantine(_split(lines, "institution_id", 4), reason)
 
 
 CAMPAIGN_POSITIONS = {f.name: i for i, f in enumerate(CAMPAIGN_SCHEMA.fields)}
@@ -242,7 +260,7 @@ def campaign_line_reason(f: Column) -> Column:
     """First check a split campaign line fails, or null when it can be encoded."""
 
     def g(name: str) -> Column:
-        return quoted_field(f, CAMPAIGN_POSITIONS[name])
+        return q(CAMPAIGN_POSITIONS[name])
 
     bad_number = _any([parse_number(g(n)).isNull() for n in NUMERIC_FEATURES]) | ~F.coalesce(
         is_digits(g("duration")), F.lit(False)
@@ -259,12 +277,12 @@ def campaign_line_reason(f: Column) -> Column:
 
 def validate_campaign_lines(lines: DataFrame) -> DataFrame:
     """Campaign lines that would break feature encoding, with the first failing check."""
-    return _quarantine(_split(lines, "age"), campaign_line_reason(F.col("_fields")))
+    return _quarantine(_split(lines, "age", len(CAMPAIGN_SCHEMA.fields)), campaign_line_reason(F.col("_fields")))
 
 
 def split_campaign_lines(lines: DataFrame) -> DataFrame:
     """Non-blank, non-header campaign lines with their fields and quarantine reason."""
-    return _split(lines, "age").withColumn("reason", campaign_line_reason(F.col("_fields")))
+    return _split(lines, "age", len(CAMPAIGN_SCHEMA.fields)).withColumn("reason", campaign_line_reason(F.col("_fields")))
 
 
 # Reference SQL (DuckDB dialect) over the line tables registered under their
