@@ -38,8 +38,9 @@ def local_session(master: str = "local[8]", app_name: str = "verba", **settings:
 def shared_dir(spark: SparkSession) -> str:
     """The folder for checkpoints, saved models and written tables.
 
-    Uses the session's checkpoint folder; if the session has none, creates
-    a fresh local one and makes it the checkpoint folder (local runs only).
+    Uses the session's checkpoint folder. Only a local session without one
+    gets a fresh local folder; a cluster session without one is an error,
+    since executors could not share a machine-local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,8 +49,10 @@ def shared_dir(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="verba-"))
+    else:
+        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
     return sc.getCheckpointDir()
 
 
