@@ -201,7 +201,7 @@ def score_contacts(encoders: PipelineModel, model: RandomForestClassificationMod
     return forest.score(model, examples).select("contact_id", "probability_1", "prediction")
 
 
-def train_reference_order(
+def train_oversample_first(
     contacts: DataFrame, work_dir: str, seed: int = SEED, parallelism: int = DEFAULT_PARALLELISM
 ) -> TrainingResult:
     """Training in the project's order: encode, oversample, split at random, tune, evaluate.
@@ -419,7 +419,7 @@ def evaluate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_classifier_reference_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    result = train_reference_order(_campaign(spark, tables_dir), _work_dir(spark, tables_dir, "reference_order"))
+    result = train_oversample_first(_campaign(spark, tables_dir), _work_dir(spark, tables_dir, "oversample_first"))
     return result.summary
 
 
