@@ -124,8 +124,13 @@ def hashed_examples(contacts: DataFrame, encoders: PipelineModel) -> DataFrame:
     return sampling.with_hashed_split(enc.encode(encoders, contacts.drop("duration"), ["contact_id"]))
 
 
-def _winner_summary(spark: SparkSession, best: dict, test_scored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    confusion = metrics.confusion_counts(test_scored)
+def _winner_summary(
+    spark: SparkSession, best: dict, test_scored: DataFrame, work_dir: str
+) -> tuple[DataFrame, DataFrame]:
+    """Summary row of the winner and its test-side confusion counts, written beside the model."""
+    path = os.path.join(work_dir, "confusion")
+    metrics.confusion_counts(test_scored).write.mode("overwrite").parquet(path)
+    confusion = spark.read.parquet(path)
     score = metrics.scores_from_counts(confusion).first()
     summary = spark.createDataFrame(
         [(float(score["weighted_f1"]), best["threshold_0"], best["threshold_1"], best["max_depth"], best["max_bins"],
@@ -226,7 +231,7 @@ def train_oversample_first(
     model = _refit_best(train, best, seed)
     model_path = os.path.join(work_dir, "forest")
     forest.save_model(model, model_path)
-    summary, confusion = _winner_summary(spark, best, forest.score(model, test))
+    summary, confusion = _winner_summary(spark, best, forest.score(model, test), work_dir)
     return TrainingResult(summary, scores, confusion, model, model_path, encoders_path)
 
 
@@ -253,7 +258,7 @@ def train_leak_free(contacts: DataFrame, work_dir: str, seed: int = SEED, parall
     model = _refit_best(train_rebalanced, best, seed)
     model_path = os.path.join(work_dir, "forest")
     forest.save_model(model, model_path)
-    summary, confusion = _winner_summary(spark, best, forest.score(model, test))
+    summary, confusion = _winner_summary(spark, best, forest.score(model, test), work_dir)
     return TrainingResult(summary, scores, confusion, model, model_path, encoders_path)
 
 
