@@ -36,7 +36,7 @@ WHOLE_UNITS_LIMIT = 10**10
 
 def strip_trailing_cr(c: Column) -> Column:
     """Remove one trailing carriage return, as left by CRLF files."""
-    return F.regexp_replace(c, "\r\\z", "")
+    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - F.lit(1))).otherwise(c)
 
 
 def split_plain(c: Column) -> Column:
