@@ -115,7 +115,14 @@ def _bucket(cols: list[str], buckets: int):
 
 
 class BucketedLatestTable:
-    """Current state keyed by ``key``: per key, the row with the greatest ``version``."""
+    """Current state keyed by ``key``: per key, the row with the greatest ``version``.
+
+    Size ``buckets`` so one bucket holds a few hundred MB (for example
+    thousands of buckets for a multi-terabyte state): a batch rewrites only
+    the buckets its keys hash to, so smaller buckets mean less rewriting for
+    small batches. A batch spread over every bucket rewrites the whole
+    state, which is the price of updating plain Parquet in place.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str, version: str, buckets: int = 64):
         self.spark, self.root, self.schema = spark, root, schema
