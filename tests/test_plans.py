@@ -60,3 +60,22 @@ def test_line_parsing_compiles_as_one_codegen_stage(spark, sf001, query):
     df.write.format("noop").mode("overwrite").save()
     text = plan(df)
     assert "WholeStageCodegen" in text or "*(" in text
+
+
+@pytest.mark.parametrize("query,sql_name", [
+    (audit_queries.overrun_by_entity, "OVERRUN_BY_ENTITY_SQL"),
+    (audit_queries.audit_dropped_rows, "AUDIT_DROPPED_ROWS_SQL"),
+])
+def test_results_hold_without_broadcast_joins(spark, sf001, query, sql_name):
+    from tests.oracle import assert_matches
+    from verba.operators import audit, quality
+
+    sql = getattr(audit, sql_name, None) or getattr(quality, sql_name)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = query(spark, sf001)
+        assert "BroadcastHashJoin" not in plan(df)
+        assert_matches(df, sql, sf001)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
