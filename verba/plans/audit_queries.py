@@ -24,68 +24,84 @@ def _institutions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def overrun_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids whose executed total exceeds the contracted total, with each registered name."""
     return audit.overrun_by_id(_executions(spark, tables_dir), _institutions(spark, tables_dir))
 
 
 def overrun_by_id_double(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-id audit computed in double precision, for parity with double-based reports."""
     return audit.overrun_by_id(_executions(spark, tables_dir), _institutions(spark, tables_dir), money="double")
 
 
 def overrun_by_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net overspending per legal entity (name, tax id), keeping cents."""
     return audit.overrun_by_entity(_executions(spark, tables_dir), _institutions(spark, tables_dir))
 
 
 def overrun_by_entity_whole_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-entity audit with every amount first rounded to whole currency units."""
     return audit.overrun_by_entity(_executions(spark, tables_dir), _institutions(spark, tables_dir), money="whole")
 
 
 def overrun_by_id_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-id audit over the latest exported version of each execution."""
     rows = _executions(spark, tables_dir, ["execution_id", "recorded_at", *EXECUTION_COLUMNS])
     current = versions.latest_versions(rows)
     return audit.overrun_by_id(current, _institutions(spark, tables_dir))
 
 
 def net_by_institution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unfiltered net balance, row and priced-row counts per institution id, null and sentinel included."""
     return audit.net_by_institution(_executions(spark, tables_dir))
 
 
 def overrun_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten largest per-id overruns in a repeatable order, for checking the audit by eye."""
     return audit.overrun_preview(overrun_by_id(spark, tables_dir))
 
 
 def report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-id audit rows formatted as id;overrun;name report lines."""
     return audit.report_lines(overrun_by_id(spark, tables_dir))
 
 
 def overrun_grain_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entities whose per-entity verdict disagrees with the verdicts of their ids."""
     return audit.overrun_grain_differences(_executions(spark, tables_dir), _institutions(spark, tables_dir))
 
 
 def whole_unit_rounding_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entities whose overrun changes when amounts are rounded to whole units."""
     return audit.whole_unit_rounding_effect(_executions(spark, tables_dir), _institutions(spark, tables_dir))
 
 
 def audit_dropped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many executions the audit counts or drops, by reason, with their amounts."""
     return quality.audit_dropped_rows(_executions(spark, tables_dir), _institutions(spark, tables_dir))
 
 
 def unmatched_institution_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids that executions pay from but the registry lacks."""
     return quality.unmatched_institution_ids(_executions(spark, tables_dir), _institutions(spark, tables_dir))
 
 
 def duplicate_institution_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry ids that occur more than once, with their distinct versions."""
     return quality.duplicate_institution_ids(_institutions(spark, tables_dir))
 
 
 def shared_entity_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legal entities registered under several ids."""
     return quality.shared_entity_ids(_institutions(spark, tables_dir))
 
 
 def execution_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Executions exported more than once, as repeats or revisions."""
     return quality.execution_revisions(
         _executions(spark, tables_dir, ["execution_id", "recorded_at", "total_value"])
     )
 
 
 def execution_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Execution rows whose amounts or dates the audit drops, distorts or misreads."""
     return quality.execution_anomalies(read_table(spark, tables_dir, "executions"))

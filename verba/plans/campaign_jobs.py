@@ -290,6 +290,7 @@ def model_dir(spark: SparkSession, tables_dir: str) -> str:
 
 
 def prepare_features_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode the campaign table, saving encoders and Parquet examples; returns the examples."""
     return prepare_features(
         _campaign(spark, tables_dir),
         _work_dir(spark, tables_dir, "prepared", "encoders"),
@@ -298,6 +299,7 @@ def prepare_features_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prepare_features_from_files_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature preparation from raw campaign CSV lines, with quarantine; returns the examples."""
     return prepare_features_from_files(
         L.read_lines(spark, table_path(tables_dir, "campaign_lines")),
         _work_dir(spark, tables_dir, "from_files", "encoders"),
@@ -307,6 +309,7 @@ def prepare_features_from_files_query(spark: SparkSession, tables_dir: str) -> D
 
 
 def encode_new_contacts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode raw contact lines with saved encoders, setting unusable lines aside."""
     path = _work_dir(spark, tables_dir, "new_contacts", "encoders")
     enc.save_encoders(enc.fit_encoders(_campaign(spark, tables_dir).drop("duration")), path)
     examples, quarantine = encode_new_contacts(
@@ -317,10 +320,12 @@ def encode_new_contacts_query(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fitted vocabularies: each category value with its count and index."""
     return enc.category_index(_campaign(spark, tables_dir))
 
 
 def index_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each contact's category and label frequency indices."""
     contacts = _campaign(spark, tables_dir)
     indexer = enc.fit_indexer(contacts)
     return indexer.transform(contacts).select(
@@ -329,6 +334,7 @@ def index_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The name of every slot of the feature vector."""
     return enc.feature_layout(spark, enc.fit_encoders(_campaign(spark, tables_dir).drop("duration")))
 
 
@@ -337,33 +343,40 @@ def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive and negative counts and the whole-number oversampling ratio."""
     return sampling.class_balance_table(_labelled(spark, tables_dir))
 
 
 def oversample_minority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negatives once and positives repeated ratio times, with their copy number."""
     rebalanced, _ = sampling.rebalance(_labelled(spark, tables_dir), copy="copy")
     return rebalanced.select("contact_id", "copy", "label")
 
 
 def split_hashed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeatable 80/20 train/test side of each contact from an MD5 bucket of its id."""
     return sampling.with_hashed_split(_campaign(spark, tables_dir).select("contact_id"))
 
 
 def split_random(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seeded random 80/20 train/test side of each contact row."""
     return _campaign(spark, tables_dir).select("contact_id", sampling.random_side(SEED).alias("side"))
 
 
 def split_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label counts and shares on each side of the hashed split."""
     return sampling.split_class_counts(sampling.with_hashed_split(_labelled(spark, tables_dir)))
 
 
 def majority_baseline_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted F1 and accuracy of always predicting the most frequent answer on the test side."""
     test = sampling.with_hashed_split(_labelled(spark, tables_dir)).where(F.col("side") == "test")
     scores = metrics.weighted_f1(test.withColumn("prediction", F.lit(0.0)))
     return scores.select(F.col("rows").alias("test_rows"), "weighted_f1", "accuracy")
 
 
 def apply_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stand-in probabilities turned into predictions under each threshold pair."""
     scored = metrics.stand_in_probability(_campaign(spark, tables_dir))
     return metrics.apply_thresholds(scored).select(
         "contact_id", "threshold_0", "threshold_1", "probability_1", "prediction"
@@ -371,14 +384,17 @@ def apply_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long-form confusion counts of stand-in predictions against labels."""
     return metrics.confusion_counts(metrics.stand_in_prediction(_labelled(spark, tables_dir)))
 
 
 def weighted_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Support-weighted F1 and accuracy of stand-in predictions."""
     return metrics.weighted_f1(metrics.stand_in_prediction(_labelled(spark, tables_dir)))
 
 
 def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted F1, accuracy and predicted positives under each threshold pair."""
     by = ["threshold_0", "threshold_1"]
     predicted = metrics.apply_thresholds(metrics.stand_in_probability(_labelled(spark, tables_dir)))
     counts = metrics.confusion_counts(predicted, by)
@@ -391,16 +407,19 @@ def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A default forest trained on the rebalanced hashed train side, scoring the test side."""
     return train_default_forest(_campaign(spark, tables_dir))
 
 
 def tune_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation F1 of all 162 forest and threshold candidates."""
     contacts = _campaign(spark, tables_dir)
     scores, _, _ = tune_on_hashed_train(contacts, enc.fit_encoders(contacts.drop("duration")))
     return scores
 
 
 def best_params(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The winning candidate refitted and saved, with its validation and test F1."""
     built = build_campaign_model(_campaign(spark, tables_dir), model_dir(spark, tables_dir))
     b = built["best"]
     return spark.createDataFrame(
@@ -411,12 +430,14 @@ def best_params(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def predict_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every contact scored by the saved encoders and tuned forest."""
     contacts = _campaign(spark, tables_dir)
     encoders, model = saved_campaign_model(contacts, model_dir(spark, tables_dir))
     return score_contacts(encoders, model, contacts)
 
 
 def evaluate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confusion counts of the saved tuned forest on the hashed test side."""
     contacts = _campaign(spark, tables_dir)
     encoders, model = saved_campaign_model(contacts, model_dir(spark, tables_dir))
     test = hashed_examples(contacts, encoders).where(F.col("side") == "test")
@@ -424,11 +445,13 @@ def evaluate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_classifier_reference_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole training job that oversamples before a random split (copies may leak)."""
     result = train_oversample_first(_campaign(spark, tables_dir), _work_dir(spark, tables_dir, "oversample_first"))
     return result.summary
 
 
 def train_classifier_leak_free(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole training job that splits by contact before oversampling."""
     result = train_leak_free(_campaign(spark, tables_dir), _work_dir(spark, tables_dir, "leak_free"))
     return result.summary
 

@@ -31,6 +31,7 @@ def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def overrun_by_id_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-id audit kept current over a stream of executions."""
     report = stream_audit.overrun_by_id_stream(
         _stream(spark, tables_dir, "executions"),
         read_table(spark, tables_dir, "institutions"),
@@ -40,6 +41,7 @@ def overrun_by_id_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def overrun_by_entity_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-entity audit kept current over a stream of executions."""
     report = stream_audit.overrun_by_entity_stream(
         _stream(spark, tables_dir, "executions"),
         read_table(spark, tables_dir, "institutions"),
@@ -49,6 +51,7 @@ def overrun_by_entity_streaming(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def overrun_current_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-id audit over latest versions, merged batch by batch."""
     report = stream_audit.overrun_current_merge_stream(
         _stream(spark, tables_dir, "executions"),
         read_table(spark, tables_dir, "institutions"),
@@ -58,6 +61,7 @@ def overrun_current_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def execution_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest version of each execution, merged from a stream of exports."""
     state = stream_audit.current_state_stream(
         _stream(spark, tables_dir, "executions"), _work(spark, tables_dir, "execution_current_state")
     )
@@ -65,6 +69,7 @@ def execution_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_execution_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Execution lines loaded once each into a typed table from a stream of files."""
     typed, _ = ingest_execution_lines(
         _stream(spark, tables_dir, "execution_lines"), _work(spark, tables_dir, "ingest_execution_files")
     )
@@ -72,6 +77,7 @@ def ingest_execution_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_contacts_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contacts scored as they arrive with the saved encoders and tuned forest."""
     contacts = read_table(spark, tables_dir, "campaign")
     encoders, model = campaign_jobs.saved_campaign_model(contacts, campaign_jobs.model_dir(spark, tables_dir))
     output = score_contacts_stream(
