@@ -2,9 +2,9 @@
 
 Raw exports arrive as line tables: one row per line with the file it came
 from, its 1-based line number and its text (``file_name, line_no, value``).
-Everything here is a narrow, per-line projection built from Spark column
-functions: lines are never grouped, sorted or shuffled, so parsing scales
-with the number of input splits and keeps file_name/line_no for tracing.
+Parsing is a narrow, per-line projection built from Spark column
+functions: lines are never grouped, sorted or shuffled, so it scales with
+the number of input splits and keeps file_name/line_no for tracing.
 
 Two splitting rules exist, as in the project's programs:
 
@@ -76,7 +76,9 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     blocks = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = raw.join(blocks.select("_path", "_block", "_first", "_before"), ["_path", "_block"])
+    # One row per input split: bounded by the scan's own task count, which the
+    # driver already plans with, so broadcasting it never ships the lines.
+    numbered = raw.join(F.broadcast(blocks.select("_path", "_block", "_first", "_before")), ["_path", "_block"])
     line_no = F.col("_before") + (F.col("_row") - F.col("_first")) + F.lit(1)
     return numbered.select("file_name", line_no.cast("bigint").alias("line_no"), "value")
 
