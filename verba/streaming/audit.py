@@ -44,6 +44,11 @@ def _run(stream_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def _registry(institutions: DataFrame) -> DataFrame:
+    """The registry columns every micro-batch joins, kept in memory for the stream's life."""
+    return institutions.select(ID, "name", "tax_id").persist()
+
+
 def _running_id_nets(executions: DataFrame) -> DataFrame:
     """Streaming per-id sums of priced, payable executions (state kept per id)."""
     return (
@@ -75,11 +80,13 @@ def overrun_by_id_stream(executions: DataFrame, institutions: DataFrame, work_di
     """
     spark = institutions.sparkSession
     report = VersionedTable(spark, os.path.join(work_dir, "report"), PER_ID_SCHEMA)
+    registry = _registry(institutions)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        _upsert_ids(report, batch, institutions, batch_id)
+        _upsert_ids(report, batch, registry, batch_id)
 
     _run(_running_id_nets(executions).writeStream.outputMode("update").foreachBatch(upsert), os.path.join(work_dir, "checkpoint"))
+    registry.unpersist()
     return report
 
 
@@ -97,7 +104,7 @@ def overrun_by_entity_stream(executions: DataFrame, institutions: DataFrame, wor
     table, then recomputes only the entities registered under a changed id.
     """
     spark = institutions.sparkSession
-    registry = institutions.select(ID, "name", "tax_id")
+    registry = _registry(institutions)
     nets = VersionedTable(spark, os.path.join(work_dir, "id_nets"), ID_NETS_SCHEMA)
     report = VersionedTable(spark, os.path.join(work_dir, "report"), PER_ENTITY_SCHEMA)
 
@@ -118,6 +125,7 @@ def overrun_by_entity_stream(executions: DataFrame, institutions: DataFrame, wor
         report.write(kept.unionByName(fresh), batch_id)
 
     _run(_running_id_nets(executions).writeStream.outputMode("update").foreachBatch(upsert), os.path.join(work_dir, "checkpoint"))
+    registry.unpersist()
     return report
 
 
@@ -153,6 +161,7 @@ def overrun_current_merge_stream(
     state = BucketedLatestTable(spark, os.path.join(work_dir, "state"), executions.schema, KEY, VERSION, buckets)
     nets = VersionedTable(spark, os.path.join(work_dir, "id_nets"), ID_NETS_SCHEMA)
     report = VersionedTable(spark, os.path.join(work_dir, "report"), PER_ID_SCHEMA)
+    registry = _registry(institutions)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if not report.is_committed(batch_id):
@@ -176,8 +185,9 @@ def overrun_current_merge_stream(
             )
             nets.write(updated, batch_id)
             changed = nets.read().join(change.select(ID), ID, "left_semi")
-            _upsert_ids(report, changed, institutions, batch_id)
+            _upsert_ids(report, changed, registry, batch_id)
         state.merge(batch)
 
     _run(executions.writeStream.foreachBatch(merge), os.path.join(work_dir, "checkpoint"))
+    registry.unpersist()
     return report
