@@ -95,6 +95,8 @@ def passage_runs(docs: DataFrame, passage: int) -> DataFrame:
                 data = np.frombuffer(b"".join(texts) + bytes(GRAM), np.uint8)
                 ends = np.append(np.repeat(stops, sizes), np.zeros(GRAM, np.int64))
                 first, last, gram, whole = runs_of_passages(data, ends, passage)
+                if not len(first):
+                    continue
                 owner = np.searchsorted(stops, first, side="right")
                 base, doc = (stops - sizes)[owner], ids[owner]
                 first, last = first - base, last - base
