@@ -22,11 +22,11 @@ NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
 DAY_FIRST_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 DIGITS_PATTERN = r"^[0-9]+$"
 
-# Splits at every separator that is followed by an even number of quotes,
-# that is, at separators outside a quoted field. The quantifiers are
-# possessive: quote and non-quote runs cannot overlap, so giving back
-# characters never helps and only costs time.
-QUOTED_SEMICOLON_SPLIT = ';(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# One field of a line and the separator after it: a quoted field that may hold
+# separators and doubled quotes, or anything up to the next separator. A quote
+# elsewhere in a field is part of its text. The quantifiers are possessive:
+# giving back characters never helps and only costs time.
+QUOTED_FIELD = '("[^"]*+(?:""[^"]*+)*+"|[^;]*+);'
 
 MONEY_TYPE = "decimal(18,2)"
 WHOLE_UNITS_TYPE = "decimal(10,0)"
@@ -55,9 +55,13 @@ def unquote(c: Column) -> Column:
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(c)
 
 
+def _quoted_fields(c: Column) -> Column:
+    return F.regexp_extract_all(F.concat(c, F.lit(";")), F.lit(QUOTED_FIELD), F.lit(1))
+
+
 def split_quoted(c: Column) -> Column:
     """Split a ';'-separated line honouring '"' quoting; fields come unquoted."""
-    return F.transform(F.split(c, QUOTED_SEMICOLON_SPLIT, -1), unquote)
+    return F.transform(_quoted_fields(c), unquote)
 
 
 def split_quoted_raw(c: Column) -> Column:
@@ -70,7 +74,7 @@ def split_quoted_raw(c: Column) -> Column:
     keeps the whole projection inside whole-stage code generation (a
     higher-order ``transform`` over all fields would not be).
     """
-    return F.when(F.instr(c, '"') > 0, F.split(c, QUOTED_SEMICOLON_SPLIT, -1)).otherwise(F.split(c, ";", -1))
+    return F.when(F.instr(c, '"') > 0, _quoted_fields(c)).otherwise(F.split(c, ";", -1))
 
 
 def first_field_is(c: Column, name: str) -> Column:
@@ -107,12 +111,13 @@ def parse_amount(c: Column, whole_digits: int = 16) -> Column:
 
     Decimal commas, thousands separators, currency signs and words such as
     n/d are rejected rather than misread. ``whole_digits`` bounds the digits
-    before the point (16 fits decimal(18,2); up to 35 is accepted).
+    before the point (16 fits decimal(18,2)). Above 16, up to 36, leading
+    zeros do not count.
     """
     t = F.trim(c)
     if whole_digits == 16:
         return F.when(t.rlike(AMOUNT_PATTERN), t.try_cast(MONEY_TYPE))
-    pattern = rf"^-?[0-9]{{1,{whole_digits}}}(\.[0-9]{{1,2}})?$"
+    pattern = rf"^-?0*[0-9]{{1,{whole_digits}}}(\.[0-9]{{1,2}})?$"
     return F.when(t.rlike(pattern), t.try_cast(f"decimal({whole_digits + 2},2)"))
 
 

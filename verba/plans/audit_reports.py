@@ -28,9 +28,9 @@ from verba.sources import lines as L
 from verba.sources.sinks import timestamped_folder, write_csv_report, write_text_report
 
 ENTITY_SQL_PATH = os.path.join(os.path.dirname(__file__), "overrun_by_entity.sql")
-# The per-id text report accepts any plain decimal amount that keeps the
-# exact sum within decimal(38,2).
-TEXT_REPORT_WHOLE_DIGITS = 35
+# The per-id text report accepts every plain decimal amount that fits decimal(38,2).
+TEXT_REPORT_WHOLE_DIGITS = 36
+PLAIN_AMOUNT = r"^ *-?[0-9]+(\.[0-9]{1,2})? *$"
 
 
 @dataclass
@@ -52,14 +52,14 @@ def _institution_rejects(lines: DataFrame) -> DataFrame:
 
 def _execution_rejects(lines: DataFrame) -> DataFrame:
     f = split_plain(strip_trailing_cr(F.col("value")))
+    amounts = [field(f, 5), field(f, 6)]
+    unread = parse_amount(amounts[0], TEXT_REPORT_WHOLE_DIGITS).isNull() | parse_amount(amounts[1], TEXT_REPORT_WHOLE_DIGITS).isNull()
+    plain = amounts[0].rlike(PLAIN_AMOUNT) & amounts[1].rlike(PLAIN_AMOUNT)
     reason = (
         F.when(F.size(f) < 7, "missing_field")
         .when(parse_long(field(f, 2)).isNull(), "bad_id")
-        .when(
-            parse_amount(field(f, 5), TEXT_REPORT_WHOLE_DIGITS).isNull()
-            | parse_amount(field(f, 6), TEXT_REPORT_WHOLE_DIGITS).isNull(),
-            "bad_amount",
-        )
+        .when(unread & plain, "amount_too_large")
+        .when(unread, "bad_amount")
     )
     return lines.select("file_name", "line_no", F.lit("execution").alias("source"), reason.alias("reason"), "value")
 

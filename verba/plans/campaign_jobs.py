@@ -7,7 +7,6 @@ examples and models below the session's shared folder.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from dataclasses import dataclass
 
@@ -20,7 +19,7 @@ from verba.ml import encoding as enc
 from verba.ml import forest
 from verba.operators import metrics, sampling
 from verba.schemas import CAMPAIGN_SCHEMA, CATEGORICAL_FEATURES, LABEL_SOURCE, NUMERIC_FEATURES
-from verba.session import cut_lineage, read_table, table_path, work_path
+from verba.session import cut_lineage, read_table, table_path, tables_key, work_path
 from verba.sources import lines as L
 
 SEED = forest.DEFAULT_SEED
@@ -280,7 +279,7 @@ def _campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _work_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    key = tables_key(tables_dir)
     return work_path(spark, "campaign", key, *parts)
 
 

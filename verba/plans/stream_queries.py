@@ -7,13 +7,11 @@ once the available input has been consumed.
 
 from __future__ import annotations
 
-import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from verba.plans import campaign_jobs
-from verba.session import read_table, table_path, work_path
+from verba.session import read_table, table_path, tables_key, work_path
 from verba.sources.tables import stream_files
 from verba.streaming import audit as stream_audit
 from verba.streaming.ingest import ingest_execution_lines
@@ -21,7 +19,7 @@ from verba.streaming.scoring import score_contacts_stream
 
 
 def _work(spark: SparkSession, tables_dir: str, name: str) -> str:
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    key = tables_key(tables_dir)
     return work_path(spark, "streams", key, name)
 
 

@@ -9,11 +9,14 @@ the case for local runs and tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+WORK_DIR = "spark.verba.workDir"
+
 # Settings for a local session; a cluster brings its own.
 LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -57,8 +60,24 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared folder."""
-    return os.path.join(shared_dir(spark), *parts)
+    """A path below the folder for saved models, reports, tables and streaming progress.
+
+    That is `spark.verba.workDir` exactly as given, or else the folder
+    `verba` below the one that `spark.checkpoint.dir` names, so that a later
+    session finds what an earlier one saved. (The session's own checkpoint
+    folder has a new random name each time.) A local session with neither
+    setting keeps its work for as long as it lives.
+    """
+    conf = spark.sparkContext.getConf()
+    folder = conf.get(WORK_DIR, None)
+    if not folder and conf.get("spark.checkpoint.dir", None):
+        folder = os.path.join(conf.get("spark.checkpoint.dir"), "verba")
+    return os.path.join(folder or shared_dir(spark), *parts)
+
+
+def tables_key(tables_dir: str) -> str:
+    """A short name for a folder of input tables: a new data set needs a folder of its own."""
+    return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

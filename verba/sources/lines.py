@@ -190,7 +190,7 @@ def parse_execution_deltas(lines: DataFrame, sentinel: int = -1, whole_digits: i
     """(institution_id, executed minus contracted) per parsable line, sentinel dropped.
 
     Amounts have at most ``whole_digits`` digits before the point; the delta
-    is decimal(whole_digits + 3, 2).
+    is decimal(whole_digits + 3, 2), 38 digits at most.
     """
     parsed = execution_delta_fields(lines, whole_digits)
     ok = (
@@ -199,7 +199,7 @@ def parse_execution_deltas(lines: DataFrame, sentinel: int = -1, whole_digits: i
         & F.col("total_value").isNotNull()
         & (F.col("institution_id") != sentinel)
     )
-    delta = (F.col("total_value") - F.col("contract_value")).cast(f"decimal({whole_digits + 3},2)")
+    delta = (F.col("total_value") - F.col("contract_value")).cast(f"decimal({min(38, whole_digits + 3)},2)")
     return parsed.where(ok).select(*KEY, "institution_id", delta.alias("delta"))
 
 
