@@ -27,18 +27,19 @@ def audited_beam(graph: SmallWorld, units: np.ndarray, min_cosine: float) -> int
     """The beam width at which the graph finds the links of a sample of its own vectors.
 
     The sample is spread evenly over the shard and compared with all of it,
-    itself included. The beam doubles until it finds `MIN_RECALL` of the
-    links that fit into it. 0 says that no beam up to the widest does, and
-    the shard has to be compared whole.
+    itself included. The beam doubles until it finds `MIN_RECALL` of their
+    links. Vectors for which half of it comes back as links do not count,
+    as `shard_links` widens it for them in any case. 0 says that no beam up
+    to the widest does, and the shard has to be compared whole.
     """
     asked = units[:: max(1, len(units) // AUDITED)]
     true = (asked.astype(np.float32) @ graph.units.T) >= min_cosine
     width = FIRST_BEAM
     while width <= WIDEST_BEAM:
-        ids, _ = graph.search(asked, width)
-        rows, columns = _found_once(ids, len(units))
-        hits = np.bincount(rows[true[rows, columns]], minlength=len(asked))
-        if hits.sum() >= MIN_RECALL * np.minimum(true.sum(axis=1), width).sum():
+        ids, scores = graph.search(asked, width)
+        settled = scores[:, width // 2] < min_cosine - 1e-4
+        rows, columns = _found_once(np.where(settled[:, None], ids, -1), len(units))
+        if true[rows, columns].sum() >= MIN_RECALL * true[settled].sum():
             return width
         width *= 2
     return 0
