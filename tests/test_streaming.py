@@ -4,11 +4,13 @@ import datetime as dt
 import os
 from decimal import Decimal as D
 
+import pytest
+
 from tests.helpers import scratch_dir
 from tests.oracle import normalise
 from verba.operators import audit, versions
 from verba.sources import lines as L
-from verba.sources.tables import stream_files
+from verba.sources.tables import BucketedTables, list_dirs, stream_files
 from verba.streaming import audit as stream_audit
 from verba.streaming.ingest import ingest_execution_lines
 
@@ -74,7 +76,7 @@ def run_with_restart(spark, job):
 
 def test_per_id_stream_equals_batch_audit(spark):
     inst = registry(spark)
-    got = run_with_restart(spark, lambda s, w: stream_audit.overrun_by_id_stream(s, inst, w)).read()
+    got = run_with_restart(spark, lambda s, w: stream_audit.overrun_by_id_stream(s, inst, w))
     want = audit.overrun_by_id(all_rows(spark), inst)
     assert normalise(got.collect()) == normalise(want.collect())
     assert 20 not in {r.institution_id for r in got.collect()}
@@ -82,14 +84,14 @@ def test_per_id_stream_equals_batch_audit(spark):
 
 def test_per_entity_stream_equals_batch_audit(spark):
     inst = registry(spark)
-    got = run_with_restart(spark, lambda s, w: stream_audit.overrun_by_entity_stream(s, inst, w)).read()
+    got = run_with_restart(spark, lambda s, w: stream_audit.overrun_by_entity_stream(s, inst, w))
     want = audit.overrun_by_entity(all_rows(spark), inst)
     assert normalise(got.collect()) == normalise(want.collect())
 
 
 def test_current_merge_equals_audit_over_latest_versions(spark):
     inst = registry(spark)
-    got = run_with_restart(spark, lambda s, w: stream_audit.overrun_current_merge_stream(s, inst, w, buckets=4)).read()
+    got = run_with_restart(spark, lambda s, w: stream_audit.overrun_current_merge_stream(s, inst, w, buckets=4))
     want = audit.overrun_by_id(versions.latest_versions(all_rows(spark)), inst)
     assert normalise(got.collect()) == normalise(want.collect())
     # Execution 1's older version (net +20) arrived after the newer (+50).
@@ -99,11 +101,43 @@ def test_current_merge_equals_audit_over_latest_versions(spark):
 def test_current_state_keeps_latest_version_and_remerge_changes_nothing(spark):
     work, src = scratch_dir(), scratch_dir()
     feed(spark, src, BATCHES)
-    state = stream_audit.current_state_stream(stream(spark, src), work, buckets=4)
-    first = normalise(state.read().collect())
-    state.merge(all_rows(spark))
-    assert normalise(state.read().collect()) == first
+    first = normalise(stream_audit.current_state_stream(stream(spark, src), work, buckets=4).collect())
     assert first == normalise(versions.latest_versions(all_rows(spark)).collect())
+    tables = stream_audit.current_state_tables(spark, work, all_rows(spark).schema, buckets=4)
+    stream_audit.merge_executions(tables, all_rows(spark))
+    assert normalise(tables.read("state").collect()) == first
+
+
+def test_stop_before_the_switch_loses_and_doubles_nothing(spark, monkeypatch):
+    work, inst = scratch_dir(), registry(spark)
+    open_tables = lambda: stream_audit.current_state_tables(spark, work, all_rows(spark).schema, buckets=4)
+    batches = [spark.createDataFrame(b, EXEC_SCHEMA) for b in BATCHES]
+    stream_audit.merge_executions(open_tables(), batches[0], inst)
+    before = normalise(open_tables().read("state").collect())
+
+    def stop(self):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(BucketedTables, "commit", stop)
+        with pytest.raises(InterruptedError):
+            stream_audit.merge_executions(open_tables(), batches[1], inst)
+    assert normalise(open_tables().read("state").collect()) == before
+    # The stopped batch runs again, and the last one runs twice.
+    for batch in (batches[1], batches[2], batches[2]):
+        stream_audit.merge_executions(open_tables(), batch, inst)
+    want = versions.latest_versions(all_rows(spark))
+    assert normalise(open_tables().read("state").collect()) == normalise(want.collect())
+    assert normalise(open_tables().read("report").collect()) == normalise(audit.overrun_by_id(want, inst).collect())
+
+
+def test_one_large_file_fills_many_buckets(spark):
+    lines = spark.range(1, 200_001, 1, 4).selectExpr("'big.csv' as file_name", "id as line_no", "'1;2;3;;;1.00;2.00;;;' as value")
+    src, work = scratch_dir(), scratch_dir()
+    lines.write.parquet(os.path.join(src, "a"))
+    typed, _ = ingest_execution_lines(stream_files(spark, src + "/*", lines.schema), work, buckets=8)
+    assert typed.read().count() == 200_000
+    assert len(list_dirs(spark, typed.root)) >= 6
 
 
 def test_ingest_adds_each_line_once_across_replays(spark):

@@ -34,13 +34,6 @@ def latest_versions(rows: DataFrame, key: str = KEY, version: str = VERSION) ->
     return latest.select(*rows.columns)
 
 
-def merge_latest(current: DataFrame | None, batch: DataFrame, key: str = KEY, version: str = VERSION) -> DataFrame:
-    """Upsert a batch of versions into a current-state table (idempotent)."""
-    if current is None:
-        return latest_versions(batch, key, version)
-    return latest_versions(current.unionByName(batch), key, version)
-
-
 EXECUTION_CURRENT_STATE_SQL = """
 SELECT execution_id, project_id, institution_id, person_id, tender_id, contract_value, total_value,
        signed_date, start_date, end_date, recorded_at

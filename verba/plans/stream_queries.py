@@ -7,7 +7,6 @@ once the available input has been consumed.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 
 from verba.plans import campaign_jobs
@@ -18,6 +17,10 @@ from verba.streaming.ingest import ingest_execution_lines
 from verba.streaming.scoring import score_contacts_stream
 
 
+# Input of one micro-batch; what a stop can cost to repeat.
+BATCH_BYTES = "64g"
+
+
 def _work(spark: SparkSession, tables_dir: str, name: str) -> str:
     key = tables_key(tables_dir)
     return work_path(spark, "streams", key, name)
@@ -25,45 +28,41 @@ def _work(spark: SparkSession, tables_dir: str, name: str) -> str:
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     schema = read_table(spark, tables_dir, name).schema
-    return stream_files(spark, table_path(tables_dir, name), schema)
+    return stream_files(spark, table_path(tables_dir, name), schema, max_bytes_per_trigger=BATCH_BYTES)
 
 
 def overrun_by_id_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-id audit kept current over a stream of executions."""
-    report = stream_audit.overrun_by_id_stream(
+    return stream_audit.overrun_by_id_stream(
         _stream(spark, tables_dir, "executions"),
         read_table(spark, tables_dir, "institutions"),
         _work(spark, tables_dir, "overrun_by_id"),
     )
-    return report.read()
 
 
 def overrun_by_entity_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-entity audit kept current over a stream of executions."""
-    report = stream_audit.overrun_by_entity_stream(
+    return stream_audit.overrun_by_entity_stream(
         _stream(spark, tables_dir, "executions"),
         read_table(spark, tables_dir, "institutions"),
         _work(spark, tables_dir, "overrun_by_entity"),
     )
-    return report.read()
 
 
 def overrun_current_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-id audit over latest versions, merged batch by batch."""
-    report = stream_audit.overrun_current_merge_stream(
+    return stream_audit.overrun_current_merge_stream(
         _stream(spark, tables_dir, "executions"),
         read_table(spark, tables_dir, "institutions"),
         _work(spark, tables_dir, "overrun_current_merge"),
     )
-    return report.read()
 
 
 def execution_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest version of each execution, merged from a stream of exports."""
-    state = stream_audit.current_state_stream(
+    return stream_audit.current_state_stream(
         _stream(spark, tables_dir, "executions"), _work(spark, tables_dir, "execution_current_state")
     )
-    return state.read()
 
 
 def ingest_execution_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,23 +3,24 @@
 Running sums per institution id live in Spark's state store (a streaming
 aggregation), checkpointed with the query's progress, so a restart
 resumes exactly where the last committed batch ended. Each micro-batch
-hands the ids whose sums changed to ``foreachBatch``, which upserts the
-affected report rows into a ``VersionedTable``. Everything downstream of
-the state store sees one row per changed id, never the executions
-themselves, so a hot institution costs one state update per batch.
+hands the ids whose sums changed to ``foreachBatch``, which replaces the
+report rows of those ids, or of their entities, in ``BucketedTables``.
+Everything downstream of the state store sees one row per changed id, never
+the executions themselves, so a hot institution costs one state update per
+batch.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from verba.operators.audit import ID, payable
 from verba.operators.versions import KEY, VERSION, latest_versions
-from verba.sources.tables import BucketedLatestTable, VersionedTable
+from verba.sources.tables import BucketedTables
 
 PER_ID_SCHEMA = StructType(
     [StructField(ID, LongType()), StructField("overrun", DecimalType(38, 2)), StructField("name", StringType())]
@@ -30,7 +31,6 @@ PER_ENTITY_SCHEMA = StructType(
 ID_NETS_SCHEMA = StructType([StructField(ID, LongType()), StructField("net", DecimalType(38, 2))])
 
 
-
 def _priced():
     return F.col("contract_value").isNotNull() & F.col("total_value").isNotNull()
 
@@ -65,129 +65,135 @@ def _per_id_rows(nets: DataFrame, institutions: DataFrame) -> DataFrame:
     )
 
 
-def _upsert_ids(report: VersionedTable, changed: DataFrame, institutions: DataFrame, version: int) -> None:
-    """Replace the report rows of changed ids (rows vanish when the net falls to zero or below)."""
-    previous = report.read(before=version)
-    kept = previous.join(changed.select(ID), ID, "left_anti")
-    report.write(kept.unionByName(_per_id_rows(changed, institutions)), version)
-
-
-def overrun_by_id_stream(executions: DataFrame, institutions: DataFrame, work_dir: str) -> VersionedTable:
-    """Per-id overrun kept current over a stream of executions; returns the result table.
+def overrun_by_id_stream(executions: DataFrame, institutions: DataFrame, work_dir: str, buckets: int = 64) -> DataFrame:
+    """Per-id overrun kept current over a stream of executions; returns the report.
 
     ``work_dir`` holds the query checkpoint (progress and running sums) and
-    the result versions. Runs until the stream's available input is consumed.
+    the report, of which a batch rewrites the buckets of changed ids. Runs
+    until the stream's available input is consumed.
     """
-    spark = institutions.sparkSession
-    report = VersionedTable(spark, os.path.join(work_dir, "report"), PER_ID_SCHEMA)
+    tables = BucketedTables(institutions.sparkSession, os.path.join(work_dir, "tables"), {"report": (PER_ID_SCHEMA, [ID])}, buckets)
     registry = _registry(institutions)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        _upsert_ids(report, batch, registry, batch_id)
+    def update(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.persist()
+        # An id whose sum fell to zero or below loses its rows.
+        tables.replace("report", changed, _per_id_rows(changed, registry))
+        tables.commit()
+        changed.unpersist()
 
-    _run(_running_id_nets(executions).writeStream.outputMode("update").foreachBatch(upsert), os.path.join(work_dir, "checkpoint"))
+    _run(_running_id_nets(executions).writeStream.outputMode("update").foreachBatch(update), os.path.join(work_dir, "checkpoint"))
     registry.unpersist()
-    return report
+    return tables.read("report")
 
 
-def _null_safe_keys(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join on (name, tax_id) where null matches null."""
-    r = right.select(F.col("name").alias("_name"), F.col("tax_id").alias("_tax_id"))
-    cond = F.col("name").eqNullSafe(F.col("_name")) & F.col("tax_id").eqNullSafe(F.col("_tax_id"))
-    return left.join(r, cond, how)
+def _of_entities(registry: DataFrame, entities: DataFrame) -> DataFrame:
+    """Registry rows of the given (name, tax_id) pairs, where null matches null."""
+    e = entities.select(F.col("name").alias("_name"), F.col("tax_id").alias("_tax_id"))
+    same = F.col("name").eqNullSafe(F.col("_name")) & F.col("tax_id").eqNullSafe(F.col("_tax_id"))
+    return registry.join(e, same, "left_semi")
 
 
-def overrun_by_entity_stream(executions: DataFrame, institutions: DataFrame, work_dir: str) -> VersionedTable:
-    """Per-entity overrun kept current over a stream of executions; returns the result table.
+def overrun_by_entity_stream(executions: DataFrame, institutions: DataFrame, work_dir: str, buckets: int = 64) -> DataFrame:
+    """Per-entity overrun kept current over a stream of executions; returns the report.
 
-    The state store keeps per-id sums; each batch updates a per-id net
-    table, then recomputes only the entities registered under a changed id.
+    Each batch stores the sums of changed ids, then works out anew only the
+    entities registered under one of them.
     """
-    spark = institutions.sparkSession
+    tables = BucketedTables(
+        institutions.sparkSession,
+        os.path.join(work_dir, "tables"),
+        {"nets": (ID_NETS_SCHEMA, [ID]), "report": (PER_ENTITY_SCHEMA, ["name", "tax_id"])},
+        buckets,
+    )
     registry = _registry(institutions)
-    nets = VersionedTable(spark, os.path.join(work_dir, "id_nets"), ID_NETS_SCHEMA)
-    report = VersionedTable(spark, os.path.join(work_dir, "report"), PER_ENTITY_SCHEMA)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(ID, "net")
-        current = nets.read(before=batch_id).join(changed.select(ID), ID, "left_anti").unionByName(changed)
-        nets.write(current, batch_id)
-        current = nets.read()
-        affected = registry.join(changed.select(ID), ID, "left_semi").select("name", "tax_id").distinct()
-        members = _null_safe_keys(registry, affected, "left_semi")
+
+    def update(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.persist()
+        tables.replace("nets", changed, changed)
+        entities = registry.join(changed.select(ID), ID, "left_semi").select("name", "tax_id").distinct().persist()
+        members = _of_entities(registry, entities).persist()
+        nets = tables.read("nets", tables.touched("nets", members))
         fresh = (
-            members.join(current, ID)
+            members.join(nets, ID)
             .groupBy("name", "tax_id")
             .agg(F.sum("net").cast("decimal(38,2)").alias("overrun"))
             .where(F.col("overrun") > 0)
         )
-        kept = _null_safe_keys(report.read(before=batch_id), affected, "left_anti")
-        report.write(kept.unionByName(fresh), batch_id)
+        tables.replace("report", entities, fresh)
+        tables.commit()
+        for df in (changed, entities, members):
+            df.unpersist()
 
-    _run(_running_id_nets(executions).writeStream.outputMode("update").foreachBatch(upsert), os.path.join(work_dir, "checkpoint"))
+    _run(_running_id_nets(executions).writeStream.outputMode("update").foreachBatch(update), os.path.join(work_dir, "checkpoint"))
     registry.unpersist()
-    return report
+    return tables.read("report")
 
 
-def current_state_stream(executions: DataFrame, work_dir: str, buckets: int = 64) -> BucketedLatestTable:
-    """Merge a stream of execution exports into the latest-version table."""
-    spark = executions.sparkSession
-    state = BucketedLatestTable(spark, os.path.join(work_dir, "state"), executions.schema, KEY, VERSION, buckets)
+def current_state_tables(spark: SparkSession, work_dir: str, schema: StructType, buckets: int = 64) -> BucketedTables:
+    """The stored current state of executions, with the per-id sums and report drawn from it."""
+    tables = {"state": (schema, [KEY]), "nets": (ID_NETS_SCHEMA, [ID]), "report": (PER_ID_SCHEMA, [ID])}
+    return BucketedTables(spark, os.path.join(work_dir, "tables"), tables, buckets)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        state.merge(batch)
 
-    _run(executions.writeStream.foreachBatch(merge), os.path.join(work_dir, "checkpoint"))
-    return state
+def _newer_versions(tables: BucketedTables, batch: DataFrame) -> DataFrame:
+    """The batch's latest row of each execution that is new or later than the stored one, which becomes ``old``."""
+    stored = tables.read("state", tables.touched("state", batch)).select(
+        KEY, F.struct(VERSION, ID, "contract_value", "total_value").alias("old")
+    )
+    later = F.col("old").isNull() | (F.col(VERSION) > F.col(f"old.{VERSION}"))
+    return latest_versions(batch, KEY, VERSION).join(stored, KEY, "left").where(later)
 
 
-def _contribution(rows: DataFrame, sign: int) -> DataFrame:
-    return rows.where(payable() & _priced()).select(ID, (_delta() * F.lit(sign)).alias("change"))
+def merge_executions(tables: BucketedTables, batch: DataFrame, registry: DataFrame | None = None) -> None:
+    """Merge exported execution versions into the stored state; merging them again changes nothing.
+
+    With a ``registry``, the per-id sums and report follow: each new version
+    adds its amount to its institution and takes back that of the version it
+    replaces. State, sums and report change in one step, so a batch repeated
+    after a stop is counted once.
+    """
+    batch = batch.persist()
+    newer = _newer_versions(tables, batch).persist()
+    if registry is not None:
+        replaced = newer.where(F.col("old").isNotNull()).select("old.*")
+        added = newer.where(payable() & _priced()).select(ID, _delta().alias("change"))
+        taken = replaced.where(payable() & _priced()).select(ID, (-_delta()).alias("change"))
+        changes = added.unionByName(taken).groupBy(ID).agg(F.sum("change").alias("change")).persist()
+        stored = tables.read("nets", tables.touched("nets", changes))
+        net = (F.coalesce("net", F.lit(0)) + F.col("change")).cast("decimal(38,2)")
+        nets = changes.join(stored, ID, "left").select(ID, net.alias("net")).persist()
+        tables.replace("nets", nets, nets)
+        tables.replace("report", nets, _per_id_rows(nets, registry))
+        changes.unpersist()
+        nets.unpersist()
+    tables.replace("state", newer, newer)
+    tables.commit()
+    newer.unpersist()
+    batch.unpersist()
+
+
+def current_state_stream(executions: DataFrame, work_dir: str, buckets: int = 64) -> DataFrame:
+    """Merge a stream of execution exports into the latest-version table; returns that table."""
+    tables = current_state_tables(executions.sparkSession, work_dir, executions.schema, buckets)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_executions(tables, batch)
+
+    _run(executions.writeStream.foreachBatch(merge), os.path.join(work_dir, "checkpoint"))
+    return tables.read("state")
 
 
 def overrun_current_merge_stream(
     executions: DataFrame, institutions: DataFrame, work_dir: str, buckets: int = 64
-) -> VersionedTable:
-    """Per-id overrun over latest execution versions, maintained batch by batch.
-
-    For each batch: find the executions it supersedes in the current state,
-    turn them into per-id net changes (+ new version, - replaced version),
-    update the per-id nets and report for the changed ids, then merge the
-    batch into the state. The report version is written before the state
-    merge and skipped on replay once committed; the merge itself is
-    idempotent, so a restart at any point neither loses nor doubles a row.
-    """
-    spark = executions.sparkSession
-    state = BucketedLatestTable(spark, os.path.join(work_dir, "state"), executions.schema, KEY, VERSION, buckets)
-    nets = VersionedTable(spark, os.path.join(work_dir, "id_nets"), ID_NETS_SCHEMA)
-    report = VersionedTable(spark, os.path.join(work_dir, "report"), PER_ID_SCHEMA)
+) -> DataFrame:
+    """Per-id overrun over latest execution versions, maintained batch by batch; returns the report."""
+    tables = current_state_tables(executions.sparkSession, work_dir, executions.schema, buckets)
     registry = _registry(institutions)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if not report.is_committed(batch_id):
-            newest = latest_versions(batch, KEY, VERSION)
-            old = state.rows_for(newest)
-            o = old.select(KEY, F.col(VERSION).alias("_old_version"))
-            newer = newest.join(o, KEY, "left").where(
-                F.col("_old_version").isNull() | (F.col(VERSION) > F.col("_old_version"))
-            )
-            replaced = old.join(newer.select(KEY), KEY, "left_semi")
-            change = (
-                _contribution(newer, 1)
-                .unionByName(_contribution(replaced, -1))
-                .groupBy(ID)
-                .agg(F.sum("change").alias("change"))
-            )
-            previous = nets.read(before=batch_id)
-            updated = (
-                previous.join(change, ID, "full")
-                .select(ID, (F.coalesce("net", F.lit(0)) + F.coalesce("change", F.lit(0))).cast("decimal(38,2)").alias("net"))
-            )
-            nets.write(updated, batch_id)
-            changed = nets.read().join(change.select(ID), ID, "left_semi")
-            _upsert_ids(report, changed, registry, batch_id)
-        state.merge(batch)
+        merge_executions(tables, batch, registry)
 
     _run(executions.writeStream.foreachBatch(merge), os.path.join(work_dir, "checkpoint"))
     registry.unpersist()
-    return report
+    return tables.read("report")

@@ -13,12 +13,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from verba.schemas import LINES_SCHEMA
 from verba.sources import lines as L
 from verba.sources.tables import BucketedKeyedTable
 
+# Lines of one file that share a bucket, so that a huge file spreads over many.
+LINES_PER_BLOCK = 10_000
+
 QUARANTINE_SCHEMA = StructType(
     [LINES_SCHEMA["file_name"], LINES_SCHEMA["line_no"], StructField("reason", StringType()), LINES_SCHEMA["value"]]
 )
@@ -31,8 +35,9 @@ def typed_execution_schema() -> StructType:
 def ingest_execution_lines(lines: DataFrame, work_dir: str, buckets: int = 64) -> tuple[BucketedKeyedTable, BucketedKeyedTable]:
     """Run the ingestion until available input is consumed; returns (typed table, quarantine)."""
     spark = lines.sparkSession
-    typed = BucketedKeyedTable(spark, os.path.join(work_dir, "executions"), typed_execution_schema(), L.KEY, buckets)
-    rejected = BucketedKeyedTable(spark, os.path.join(work_dir, "rejected"), QUARANTINE_SCHEMA, L.KEY, buckets)
+    block = [F.col("file_name"), F.floor(F.col("line_no") / LINES_PER_BLOCK)]
+    typed = BucketedKeyedTable(spark, os.path.join(work_dir, "executions"), typed_execution_schema(), L.KEY, buckets, block)
+    rejected = BucketedKeyedTable(spark, os.path.join(work_dir, "rejected"), QUARANTINE_SCHEMA, L.KEY, buckets, block)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*L.KEY, "value").persist()
