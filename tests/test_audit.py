@@ -20,6 +20,9 @@ CASES = [
     (q.shared_entity_ids, quality.SHARED_ENTITY_IDS_SQL),
     (q.execution_revisions, quality.EXECUTION_REVISIONS_SQL),
     (q.execution_anomalies, quality.EXECUTION_ANOMALIES_SQL),
+    (q.audit_by_type, audit.AUDIT_BY_TYPE_SQL),
+    (q.overrun_by_signing_year, audit.OVERRUN_BY_SIGNING_YEAR_SQL),
+    (q.late_exports, audit.LATE_EXPORTS_SQL),
     (q.overrun_by_id_current, versions.OVERRUN_BY_ID_CURRENT_SQL),
 ]
 

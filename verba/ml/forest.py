@@ -101,15 +101,7 @@ def score(model: RandomForestClassificationModel, rows: DataFrame) -> DataFrame:
 
 def _threshold_scores(validation_scored: DataFrame) -> DataFrame:
     """Weighted F1 of one fitted forest under every threshold pair."""
-    spark = validation_scored.sparkSession
-    pairs = F.broadcast(metrics.threshold_table(spark).drop("threshold_1_exact"))
-    # During tuning a candidate predicts class 1 exactly when p1 > threshold_1
-    # (the same cut as p1/t1 > p0/t0 for pairs summing to one, without the
-    # rounding of the two divisions).
-    predicted = validation_scored.select("label", "probability_1").crossJoin(pairs).withColumn(
-        "prediction", F.when(F.col("probability_1") > F.col("threshold_1"), F.lit(1.0)).otherwise(F.lit(0.0))
-    )
-    return metrics.weighted_f1(predicted, ["threshold_0", "threshold_1"])
+    return metrics.weighted_f1(metrics.above_thresholds(validation_scored), ["threshold_0", "threshold_1"])
 
 
 def grid_search(

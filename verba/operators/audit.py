@@ -198,6 +198,60 @@ def whole_unit_rounding_effect(executions: DataFrame, institutions: DataFrame) -
     return by_entity.where(differs).select("name", "tax_id", "overrun_cents", "overrun_whole", "lost_pairs")
 
 
+def audit_by_type(executions: DataFrame, institutions: DataFrame) -> DataFrame:
+    """Net overrun and overspending institutions per institution type.
+
+    An id counts once for each distinct type of its registry rows, null being
+    a type too, with or without executions. ``overrun`` sums the nets of all
+    its ids, underspending included, and is null when none has a net.
+    """
+    members = institutions.where(payable()).select(ID, "type_id").distinct()
+    return (
+        members.join(net_per_id(executions), ID, "left")
+        .groupBy("type_id")
+        .agg(
+            F.count(F.lit(1)).alias("institutions"),
+            F.count_if(F.col("net") > 0).alias("over_institutions"),
+            F.sum("net").cast("decimal(38,2)").alias("overrun"),
+        )
+    )
+
+
+def overrun_by_signing_year(executions: DataFrame, institutions: DataFrame) -> DataFrame:
+    """The overrun of each registered id above zero, split by the year its contracts were signed.
+
+    A missing signing date forms a null year; a single year may be zero or
+    negative. The years of an id add up to its overrun in the per-id audit.
+    """
+    priced = F.col("contract_value").isNotNull() & F.col("total_value").isNotNull()
+    yearly = (
+        executions.where(payable() & priced)
+        .groupBy(ID, F.year("signed_date").alias("signing_year"))
+        .agg(F.sum(F.col("total_value") - F.col("contract_value")).cast("decimal(38,2)").alias("overrun"))
+    )
+    over = yearly.withColumn("net", F.sum("overrun").over(Window.partitionBy(ID))).where(F.col("net") > 0)
+    return over.join(institutions.select(ID), ID, "left_semi").select(ID, "signing_year", "overrun")
+
+
+def late_exports(executions: DataFrame, months: int = 6) -> DataFrame:
+    """Executions exported more than ``months`` months after signing, per institution.
+
+    The export day is taken in UTC whatever the session's time zone. Rows
+    without a signing date are never late; ``late_net`` is null when no late
+    row has both amounts.
+    """
+    exported = F.date_from_unix_date(F.floor(F.unix_seconds("recorded_at") / 86400).cast("int"))
+    return (
+        executions.where(payable() & (exported > F.add_months("signed_date", months)))
+        .groupBy(ID)
+        .agg(
+            F.count(F.lit(1)).alias("late_rows"),
+            F.count_distinct("execution_id").alias("late_executions"),
+            F.sum(F.col("total_value") - F.col("contract_value")).cast("decimal(38,2)").alias("late_net"),
+        )
+    )
+
+
 # Reference SQL (DuckDB dialect) stating what each audit returns, over
 # tables registered under their own names; tests compare the operators
 # above with these statements.
@@ -322,3 +376,33 @@ g AS (
 SELECT * FROM g
 WHERE overrun_cents <> overrun_whole OR ((overrun_cents IS NULL) <> (overrun_whole IS NULL))
 """
+
+AUDIT_BY_TYPE_SQL = """
+WITH nets AS (
+  SELECT institution_id, sum(total_value - contract_value) AS net FROM executions GROUP BY institution_id),
+members AS (SELECT DISTINCT institution_id, type_id FROM institutions WHERE institution_id <> -1)
+SELECT type_id, count(*) AS institutions, count(*) FILTER (WHERE net > 0) AS over_institutions,
+       CAST(sum(net) AS DECIMAL(38,2)) AS overrun
+FROM members LEFT JOIN nets USING (institution_id)
+GROUP BY type_id
+"""
+
+OVERRUN_BY_SIGNING_YEAR_SQL = """
+WITH over_ids AS (
+  SELECT institution_id FROM executions
+  WHERE institution_id <> -1 AND institution_id IN (SELECT institution_id FROM institutions)
+  GROUP BY institution_id HAVING sum(total_value - contract_value) > 0)
+SELECT institution_id, CAST(year(signed_date) AS INTEGER) AS signing_year,
+       CAST(sum(total_value - contract_value) AS DECIMAL(38,2)) AS overrun
+FROM executions JOIN over_ids USING (institution_id)
+WHERE total_value IS NOT NULL AND contract_value IS NOT NULL
+GROUP BY 1, 2
+"""
+
+LATE_EXPORTS_SQL = """
+SELECT institution_id, count(*) AS late_rows, count(DISTINCT execution_id) AS late_executions,
+       CAST(sum(total_value - contract_value) AS DECIMAL(38,2)) AS late_net
+FROM executions
+WHERE institution_id <> -1 AND CAST(recorded_at AT TIME ZONE 'UTC' AS DATE) > signed_date + INTERVAL 6 MONTH
+GROUP BY institution_id
+"""

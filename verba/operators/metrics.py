@@ -9,17 +9,24 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The project's six (threshold_0, threshold_1) class-threshold pairs, in order.
 THRESHOLD_PAIRS = [("0.1", "0.9"), ("0.2", "0.8"), ("0.4", "0.6"), ("0.6", "0.4"), ("0.8", "0.2"), ("0.9", "0.1")]
 
 
-def threshold_table(spark: SparkSession) -> DataFrame:
-    """The six threshold pairs as a DataFrame (fixed size, safe to broadcast)."""
-    rows = [(float(t0), float(t1), Decimal(t1)) for t0, t1 in THRESHOLD_PAIRS]
-    return spark.createDataFrame(rows, "threshold_0 double, threshold_1 double, threshold_1_exact decimal(3,2)")
+def threshold_pairs() -> Column:
+    """The six threshold pairs as an array of structs, for `inline`."""
+    pairs = [
+        F.struct(
+            F.lit(float(t0)).alias("threshold_0"),
+            F.lit(float(t1)).alias("threshold_1"),
+            F.lit(Decimal(t1)).cast("decimal(3,2)").alias("threshold_1_exact"),
+        )
+        for t0, t1 in THRESHOLD_PAIRS
+    ]
+    return F.array(*pairs)
 
 
 def thresholded_prediction(p1: Column, t0: Column, t1: Column) -> Column:
@@ -93,12 +100,36 @@ def stand_in_prediction(contacts: DataFrame, cut: int = 500) -> DataFrame:
 
 def apply_thresholds(scored: DataFrame) -> DataFrame:
     """Each stand-in scored row under each of the six threshold pairs."""
-    pairs = F.broadcast(threshold_table(scored.sparkSession))
-    return scored.crossJoin(pairs).withColumn(
+    return scored.select("*", F.inline(threshold_pairs())).withColumn(
         "prediction", stand_in_threshold_prediction(F.col("d"), F.col("threshold_1_exact"))
     )
 
 
+def sweep_scores(predicted: DataFrame) -> DataFrame:
+    """Weighted F1, accuracy and rows predicted positive under each threshold pair."""
+    by = ["threshold_0", "threshold_1"]
+    counts = confusion_counts(predicted, by)
+    positives = counts.groupBy(*by).agg(
+        F.sum(F.when(F.col("prediction") == 1.0, F.col("count")).otherwise(0)).alias("predicted_positive")
+    )
+    return scores_from_counts(counts, by).join(positives, by).select(*by, "weighted_f1", "accuracy", "predicted_positive")
+
+
+def above_thresholds(scored: DataFrame) -> DataFrame:
+    """Each scored row under each threshold pair, class 1 exactly when ``probability_1`` exceeds ``threshold_1``.
+
+    For pairs summing to one this is the cut of `thresholded_prediction`
+    without the rounding of its two divisions.
+    """
+    prediction = F.when(F.col("probability_1") > F.col("threshold_1"), F.lit(1.0)).otherwise(F.lit(0.0))
+    return scored.select("label", "probability_1", F.inline(threshold_pairs())).withColumn("prediction", prediction)
+
+
+def threshold_sweep(scored: DataFrame) -> DataFrame:
+    """Weighted F1 and rows predicted positive of a model's scores under each threshold pair."""
+    return sweep_scores(above_thresholds(scored)).drop("accuracy")
+
+
 _LABELLED = """
 label_order AS (
   SELECT y, CAST(row_number() OVER (ORDER BY count(*) DESC, y ASC) - 1 AS DOUBLE) AS label

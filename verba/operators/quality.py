@@ -6,7 +6,7 @@ or a repeated id never lands whole in one join partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verba.functions.parse import WHOLE_UNITS_LIMIT
@@ -45,11 +45,9 @@ def audit_dropped_rows(executions: DataFrame, institutions: DataFrame) -> DataFr
             F.sum("total_sum").alias("total_sum"),
         )
     )
-    spark: SparkSession = executions.sparkSession
-    all_reasons = spark.createDataFrame([(r, i) for i, r in enumerate(DROP_REASONS)], "reason string, ord int")
+    all_reasons = executions.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, DROP_REASONS))).alias("reason"))
     return (
         all_reasons.join(by_reason, "reason", "left")
-        .orderBy("ord")
         .select(
             "reason",
             F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),

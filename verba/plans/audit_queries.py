@@ -105,3 +105,19 @@ def execution_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def execution_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Execution rows whose amounts or dates the audit drops, distorts or misreads."""
     return quality.execution_anomalies(read_table(spark, tables_dir, "executions"))
+
+
+def audit_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which kinds of public bodies overspend: net overrun and overspending ids per institution type."""
+    return audit.audit_by_type(_executions(spark, tables_dir), _institutions(spark, tables_dir))
+
+
+def overrun_by_signing_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-id overrun split by the year the contracts were signed."""
+    rows = _executions(spark, tables_dir, [*EXECUTION_COLUMNS, "signed_date"])
+    return audit.overrun_by_signing_year(rows, _institutions(spark, tables_dir))
+
+
+def late_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Executions exported over six months after signing, per institution: the audit's exposure to late revisions."""
+    return audit.late_exports(_executions(spark, tables_dir, [*EXECUTION_COLUMNS, "execution_id", "signed_date", "recorded_at"]))

@@ -394,15 +394,7 @@ def weighted_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted F1, accuracy and predicted positives under each threshold pair."""
-    by = ["threshold_0", "threshold_1"]
-    predicted = metrics.apply_thresholds(metrics.stand_in_probability(_labelled(spark, tables_dir)))
-    counts = metrics.confusion_counts(predicted, by)
-    positives = counts.groupBy(*by).agg(
-        F.sum(F.when(F.col("prediction") == 1.0, F.col("count")).otherwise(0)).alias("predicted_positive")
-    )
-    return metrics.scores_from_counts(counts, by).join(positives, by).select(
-        *by, "weighted_f1", "accuracy", F.col("predicted_positive").cast("bigint").alias("predicted_positive")
-    )
+    return metrics.sweep_scores(metrics.apply_thresholds(metrics.stand_in_probability(_labelled(spark, tables_dir))))
 
 
 def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -443,6 +435,14 @@ def evaluate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.confusion_counts(forest.score(model, test))
 
 
+def threshold_sweep_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted F1 of the saved tuned forest under each threshold pair on the hashed test side."""
+    contacts = _campaign(spark, tables_dir)
+    encoders, model = saved_campaign_model(contacts, model_dir(spark, tables_dir))
+    test = hashed_examples(contacts, encoders).where(F.col("side") == "test")
+    return metrics.threshold_sweep(forest.score(model, test))
+
+
 def train_classifier_reference_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole training job that oversamples before a random split (copies may leak)."""
     result = train_oversample_first(_campaign(spark, tables_dir), _work_dir(spark, tables_dir, "oversample_first"))

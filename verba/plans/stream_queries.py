@@ -18,7 +18,7 @@ from verba.streaming.scoring import score_contacts_stream
 
 
 # Input of one micro-batch; what a stop can cost to repeat.
-BATCH_BYTES = "64g"
+BATCH_BYTES = 64 << 30
 
 
 def _work(spark: SparkSession, tables_dir: str, name: str) -> str:

@@ -46,7 +46,7 @@ def stream_files(
     path: str,
     schema: StructType,
     max_files_per_trigger: int | None = None,
-    max_bytes_per_trigger: str | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream the Parquet files of a folder, or of a single table file.
 
