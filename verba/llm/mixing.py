@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verba.session import cut_lineage
@@ -47,6 +49,21 @@ def source_targets(sizes: DataFrame, weights=WEIGHT_CYCLE, max_repeats: int = MA
     return rows.withColumn("target", target).drop("weight", "cap", "rate", "open")
 
 
+def slots_before(slot: Column, point: Column, end: Column, bits: int) -> Column:
+    """How many slots below `slot` have a point below `end`.
+
+    The smaller slots fall into one run for each binary 1 of `slot`: equal
+    above that digit, 0 at it and free below. The points of a run are evenly
+    spaced, so they are counted by a division and no slots are sorted.
+    """
+    runs = []
+    for digit in range(bits):
+        first = point.bitwiseAND(F.lit((1 << (bits - 1 - digit)) - 1))
+        below = F.shiftright(end - first + F.lit((1 << (bits - digit)) - 1), bits - digit)
+        runs.append(F.shiftright(slot, digit).bitwiseAND(F.lit(1)) * below)
+    return reduce(lambda a, b: a + b, runs)
+
+
 def block_schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The order in which the mix reads its blocks: `slot, source_place, first_word, last_word`.
 
@@ -78,10 +95,11 @@ def block_schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFr
     small = ranges.where("quota = 0").select(
         (F.lit(slots) + F.col("place")).alias("slot"), "place", "target", F.lit(1).cast("long").alias("quota"), F.lit(0).cast("long").alias("rank")
     )
-    # Sources lie in point order, so the slots of one source are a run of points, and the rank of
-    # a point within the run is its distance from the start. Reading order decides nothing else.
+    # Sources lie in point order, so the slots of one source are a run of points.
     starts = ranges.where("quota > 0").select(F.explode(F.sequence("start_point", F.col("end_point") - 1)).alias("point"), "place", "target", "quota", "start_point")
-    drawn = points.join(starts, "point").select("slot", "place", "target", "quota", (F.col("point") - F.col("start_point")).alias("rank"))
+    before = lambda end: slots_before(F.col("slot"), F.col("point"), end, bits)
+    rank = before(F.col("start_point") + F.col("quota")) - before(F.col("start_point"))
+    drawn = points.join(starts, "point").select("slot", "place", "target", "quota", rank.alias("rank"))
     bound = lambda r: F.floor(F.round("target") * r / F.col("quota"))
     return drawn.union(small.select(drawn.columns)).select(
         "slot", F.col("place").alias("source_place"), bound(F.col("rank")).alias("first_word"), bound(F.col("rank") + 1).alias("last_word")
@@ -130,6 +148,15 @@ def mix_sources(
     null source is a source of its own; null and blank texts have size 0 and
     nothing is taken of them; rows with one id count separately.
     """
+    return scheduled_takings(docs, weights, max_repeats, block_words).select("doc_id", "source", "size", "source_size", "target", "taken")
+
+
+def scheduled_takings(docs: DataFrame, weights=WEIGHT_CYCLE, max_repeats: int = MAX_REPEATS, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The columns of `mix_sources`, the document's `first_word` within its source, and `starts`.
+
+    `starts` has the `pass` and `slot` of the block in which each copy of the
+    document begins, in the order of the copies.
+    """
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = cut_lineage(docs.select("doc_id", "source", words.alias("size")))
     sizes = cut_lineage(source_targets(source_sizes(sized), weights, max_repeats))
@@ -142,6 +169,8 @@ def mix_sources(
         .withColumn("pass", F.explode(F.sequence(F.floor(F.col("first_word") / size), F.floor((F.col("last_word") - 1) / size))))
         .select(
             "place",
+            "slot",
+            "pass",
             F.greatest(F.col("first_word") - F.col("pass") * size, F.lit(0)).alias("from"),
             F.least(F.col("last_word") - F.col("pass") * size, size).alias("to"),
         )
@@ -152,31 +181,35 @@ def mix_sources(
     start = F.greatest("from", "first_word", F.col("cell") * block_words)
     end = F.least("to", "last_word", (F.col("cell") + 1) * block_words)
     overlap = F.when(F.col("from") < F.col("to"), F.greatest(end - start, F.lit(0))).otherwise(0)
+    begins = (F.col("size") > 0) & (F.col("from") <= F.col("first_word")) & (F.col("first_word") < F.col("to"))
+    begins &= F.col("cell") == F.floor(F.col("first_word") / block_words)
     return (
         placed.join(runs, ["place", "cell"], "left")
         .groupBy("doc_id", "source", "size", "source_size", "target", "place", "first_word")
-        .agg(F.sum(overlap).cast("long").alias("taken"))
-        .select("doc_id", "source", "size", "source_size", "target", "taken")
+        .agg(F.sum(overlap).cast("long").alias("taken"), F.sort_array(F.collect_list(F.when(begins, F.struct("pass", "slot")))).alias("starts"))
     )
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents as the mix reads them, with the columns of `docs`.
 
+    They are sorted by the schedule: each copy stands at the slot of the block
+    in which it begins, so every stretch holds the sources close to their shares.
     A document taken more than once appears as often; where a source's
     target ends within a document, its last copy holds the words up to
     there. Documents of which nothing is taken are absent. Rows with one id
     are taken alike.
     """
-    takings = mix_sources(docs, **options).groupBy("doc_id").agg(F.first(F.struct("size", "taken")).alias("mix"))
+    takings = scheduled_takings(docs, **options).groupBy("doc_id").agg(F.first(F.struct("size", "taken", "first_word", "starts")).alias("mix"))
     columns = docs.columns
     kept = docs.join(takings.where("mix.taken > 0"), "doc_id")
-    copies = F.explode(F.sequence(F.lit(1), F.ceil(F.col("mix.taken") / F.col("mix.size")).cast("int")))
-    left = F.col("mix.taken") - (F.col("copy") - 1) * F.col("mix.size")
+    left = F.col("mix.taken") - F.col("mix copy") * F.col("mix.size")
     # Pieces that each end with a word, so that joining them gives the text back.
     pieces = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
     text = F.when(left >= F.col("mix.size"), F.col("text")).otherwise(F.array_join(F.slice(pieces, 1, left.cast("int")), ""))
-    mixed = kept.withColumn("copy", copies).withColumn("text", text)
+    copies = kept.select("*", F.posexplode("mix.starts").alias("mix copy", "mix start"))
+    # Sorted before texts are cut, since the sort reads its input twice.
+    mixed = copies.orderBy("mix start.slot", "mix start.pass", "mix.first_word").withColumn("text", text)
     if "n_chars" in columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return mixed.select(columns)
