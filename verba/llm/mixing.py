@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from verba.llm.row_ids import ROW_ID, by_row_id, with_row_ids
 from verba.session import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -197,12 +198,13 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     in which it begins, so every stretch holds the sources close to their shares.
     A document taken more than once appears as often; where a source's
     target ends within a document, its last copy holds the words up to
-    there. Documents of which nothing is taken are absent. Rows with one id
-    are taken alike.
+    there. Documents of which nothing is taken are absent. Rows
+    that are equal in all columns are taken alike.
     """
-    takings = scheduled_takings(docs, **options).groupBy("doc_id").agg(F.first(F.struct("size", "taken", "first_word", "starts")).alias("mix"))
+    rows = with_row_ids(docs)
+    takings = scheduled_takings(by_row_id(rows), **options).groupBy(F.col("doc_id").alias(ROW_ID)).agg(F.first(F.struct("size", "taken", "first_word", "starts")).alias("mix"))
     columns = docs.columns
-    kept = docs.join(takings.where("mix.taken > 0"), "doc_id")
+    kept = rows.join(takings.where("mix.taken > 0"), ROW_ID)
     left = F.col("mix.taken") - F.col("mix copy") * F.col("mix.size")
     # Pieces that each end with a word, so that joining them gives the text back.
     pieces = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")

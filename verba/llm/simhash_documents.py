@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verba.llm.components import connected_components
+from verba.llm.row_ids import ROW_ID, by_row_id, one_of_equal_rows, with_row_ids
 from verba.session import cut_lineage
 
 SHINGLE_WORDS = 4
@@ -217,6 +218,12 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits
 
 
 def one_of_each_group(docs: DataFrame, **options) -> DataFrame:
-    """The documents without near copies of others: of each group, the one with the smallest id stays."""
-    kept = simhash_groups(docs, **options).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi").select(docs.columns)
+    """The documents without near copies of others: of each group, the one with the smallest id stays.
+
+    Documents without an id, and different ones that share an id, are
+    grouped like all others and stay only if their group has no document
+    with an id of its own. Of equal rows one stays.
+    """
+    rows = with_row_ids(docs)
+    kept = simhash_groups(by_row_id(rows), **options).where("doc_id = component_id").select(F.col("doc_id").alias(ROW_ID))
+    return one_of_equal_rows(rows.join(kept.distinct(), ROW_ID, "left_semi")).select(docs.columns)
