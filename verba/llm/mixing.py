@@ -110,6 +110,7 @@ def block_schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFr
 def place_documents(sized: DataFrame, sizes: DataFrame) -> DataFrame:
     """Shuffle each source's documents and lay them end to end, as `first_word` and `last_word`.
 
+    `slice` and `number` tell documents apart that agree in all else.
     The order is that of a hash of the document id. A running sum over a
     source would put a large source in one task, so documents fall into
     slices by that hash: slices are summed first, and each document adds the
@@ -132,7 +133,8 @@ def place_documents(sized: DataFrame, sizes: DataFrame) -> DataFrame:
         rows.join(offsets, ["place", "slice"])
         .withColumn("last_word", F.col("offset") + F.sum("size").over(within))
         .withColumn("first_word", F.col("last_word") - F.col("size"))
-        .drop("order", "slice", "offset")
+        .withColumn("number", F.count(F.lit(1)).over(within))
+        .drop("order", "offset")
     )
 
 
@@ -186,7 +188,7 @@ def scheduled_takings(docs: DataFrame, weights=WEIGHT_CYCLE, max_repeats: int =
     begins &= F.col("cell") == F.floor(F.col("first_word") / block_words)
     return (
         placed.join(runs, ["place", "cell"], "left")
-        .groupBy("doc_id", "source", "size", "source_size", "target", "place", "first_word")
+        .groupBy("doc_id", "source", "size", "source_size", "target", "place", "first_word", "slice", "number")
         .agg(F.sum(overlap).cast("long").alias("taken"), F.sort_array(F.collect_list(F.when(begins, F.struct("pass", "slot")))).alias("starts"))
     )
 
