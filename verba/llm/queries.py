@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +18,11 @@ from verba.llm import (
     quality,
     repeated_passages,
     simhash_documents,
+    token_files,
     toxicity,
 )
 from verba.llm.labelled import in_fold
-from verba.session import read_table
+from verba.session import read_table, work_path
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,5 +81,13 @@ def languages_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_language.page_languages(read_table(spark, tables_dir, "pages"), read_table(spark, tables_dir, "documents"))
 
 
+def documents_in_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's token ids start in new token files, their number and checksum, as read back from the files."""
+    folder = work_path(spark, f"token-files-{uuid.uuid4().hex}")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_token_files(read_table(spark, tables_dir, "documents"), folder, vocabulary)
+    return token_files.token_file_checksums(spark, folder)
+
+
 def _judged(scores: DataFrame, held_out, threshold: float) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
