@@ -42,9 +42,9 @@ SAMPLE_DOCUMENTS = 2_000
 DICTIONARY_BYTES = 64 << 10
 # Below this many documents with ids there is nothing to train on; frames then do without.
 LEAST_SAMPLE = 50
-FILE_BYTES = 32 << 20
+FILE_BYTES = 16 << 20
 # Parts of texts whose ids a worker remembers, about 150 bytes each.
-CACHED_PARTS = 1_500_000
+CACHED_PARTS = 500_000
 ENCODED_AT_ONCE = 10_000
 # A word that ends in a Latin letter and other ASCII signs after it.
 SIGNS_AFTER_LETTER = r"(?s)^(?P<stem>.*[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{24F}])(?P<signs>[!-@\[-`{-~]+)$"
