@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from verba.operators import audit, quality, versions
+from verba.operators import audit, entities, history, quality, versions
 from verba.session import read_table
 
 EXECUTION_COLUMNS = ["institution_id", "contract_value", "total_value"]
@@ -121,3 +121,15 @@ def overrun_by_signing_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Executions exported over six months after signing, per institution: the audit's exposure to late revisions."""
     return audit.late_exports(_executions(spark, tables_dir, [*EXECUTION_COLUMNS, "execution_id", "signed_date", "recorded_at"]))
+
+
+def overrun_by_linked_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overspending per real legal entity: ids linked by tax numbers, latest versions only, nothing counted twice."""
+    rows = _executions(spark, tables_dir, ["execution_id", "recorded_at", *EXECUTION_COLUMNS])
+    return entities.overrun_by_linked_entity(rows, _institutions(spark, tables_dir))
+
+
+def overrun_at_year_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-id audit as it stood at each year end, to show how later revisions restated it."""
+    rows = _executions(spark, tables_dir, ["execution_id", "recorded_at", *EXECUTION_COLUMNS])
+    return history.overrun_at_year_end(rows, _institutions(spark, tables_dir))
