@@ -141,6 +141,12 @@ def best_candidate(scores: DataFrame) -> dict:
     return best.asDict()
 
 
+def save_tuning(scores: DataFrame, path: str) -> DataFrame:
+    """Keep every candidate's settings and validation score beside the model; returns the saved record."""
+    scores.coalesce(1).write.mode("overwrite").parquet(path)
+    return scores.sparkSession.read.parquet(path)
+
+
 def save_model(model: RandomForestClassificationModel, path: str) -> None:
     model.write().overwrite().save(path)
 

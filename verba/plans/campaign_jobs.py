@@ -73,15 +73,19 @@ def prepare_features_from_files(
     return examples
 
 
-def encode_new_contacts(encoders: PipelineModel, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_new_contacts(encoders: PipelineModel, lines: DataFrame, labelled: bool = True) -> tuple[DataFrame, DataFrame]:
     """Encode raw contact lines with saved encoders; set aside unusable lines.
 
     A line is usable with exactly 21 fields, nine plain-decimal numerics and
-    category and label values all known to the encoders. Returns
-    (examples, quarantine).
+    category values all known to the encoders, and the label too if
+    ``labelled``; otherwise whatever stands for the label is ignored. Returns
+    (examples with feature vectors, quarantine with a reason per line).
     """
     typed = _typed_campaign_lines(lines)
     indexer = enc.indexer_of(encoders).copy()
+    if not labelled:
+        known_labels = indexer.labelsArray[indexer.getInputCols().index(LABEL_SOURCE)]
+        typed = typed.withColumn(LABEL_SOURCE, F.lit(known_labels[0]))
     indexer.setHandleInvalid("keep")
     indexed = indexer.transform(typed)
     known = [F.col(out) < F.lit(float(len(labels))) for out, labels in zip(indexer.getOutputCols(), indexer.labelsArray)]
@@ -99,7 +103,12 @@ def encode_new_contacts(encoders: PipelineModel, lines: DataFrame) -> tuple[Data
     flagged = indexed.withColumn("reject", reason)
     quarantine = flagged.where(F.col("reject").isNotNull()).select(*L.KEY, F.col("reject").alias("reason"), "value")
     usable = flagged.where(F.col("reject").isNull()).drop(*indexer.getOutputCols())
-    examples = encoders.transform(usable).select(*L.KEY, enc.FEATURES, enc.LABEL)
+    return enc.encode(encoders, usable, L.KEY), quarantine
+
+
+def encode_new_contacts(encoders: PipelineModel, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Usable raw contact lines as labelled examples with feature arrays, and the quarantine."""
+    examples, quarantine = split_new_contacts(encoders, lines)
     return enc.as_arrays(examples), quarantine
 
 
@@ -139,7 +148,7 @@ def _winner_summary(
     return summary, confusion
 
 
-def _refit_best(train: DataFrame, best: dict, seed: int) -> RandomForestClassificationModel:
+def refit_best(train: DataFrame, best: dict, seed: int) -> RandomForestClassificationModel:
     settings = forest.ForestSettings(best["max_depth"], best["max_bins"], best["num_trees"])
     return forest.set_thresholds(forest.fit_forest(train, settings, seed), best["threshold_0"], best["threshold_1"])
 
@@ -161,28 +170,29 @@ def tune_on_hashed_train(contacts: DataFrame, encoders: PipelineModel, seed: int
 
 
 def build_campaign_model(contacts: DataFrame, model_dir: str, seed: int = SEED, parallelism: int = DEFAULT_PARALLELISM) -> dict:
-    """Fit encoders, tune the forest grid, refit the winner and save both.
+    """Fit encoders, tune the forest grid, refit the winner and save everything.
 
-    Encoders go to ``model_dir/encoders`` and the tuned forest (with its
-    winning thresholds) to ``model_dir/forest``, replacing earlier ones.
+    Encoders go to ``model_dir/encoders``, the tuned forest (with its winning
+    thresholds) to ``model_dir/forest`` and the tuning record to
+    ``model_dir/tuning``, replacing earlier ones.
     """
     encoders = enc.fit_encoders(contacts.drop("duration"))
     enc.save_encoders(encoders, os.path.join(model_dir, "encoders"))
     scores, held, test = tune_on_hashed_train(contacts, encoders, seed, parallelism)
-    scores = cut_lineage(scores)
+    scores = forest.save_tuning(scores, os.path.join(model_dir, "tuning"))
     best = forest.best_candidate(scores)
-    model = _refit_best(held, best, seed)
+    model = refit_best(held, best, seed)
     forest.save_model(model, os.path.join(model_dir, "forest"))
     test_f1 = metrics.weighted_f1(forest.score(model, test)).first()["weighted_f1"]
     return {"scores": scores, "best": best, "test_f1": float(test_f1), "model": model, "encoders": encoders}
 
 
 def _model_saved(spark: SparkSession, model_dir: str) -> bool:
-    """True when both saved parts exist (checked through Hadoop, so any file system works)."""
+    """True when all saved parts exist (checked through Hadoop, so any file system works)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for part in ("encoders", "forest"):
-        path = jvm.org.apache.hadoop.fs.Path(os.path.join(model_dir, part, "metadata"))
+    for part in ("encoders/metadata", "tuning", "forest/metadata"):
+        path = jvm.org.apache.hadoop.fs.Path(os.path.join(model_dir, part))
         if not path.getFileSystem(conf).exists(path):
             return False
     return True
@@ -219,15 +229,17 @@ def train_oversample_first(
     prepare_features(contacts, encoders_path, examples_path)
     examples = spark.read.parquet(examples_path)
     rebalanced, _ = sampling.rebalance(examples)
-    split = cut_lineage(rebalanced.withColumn("side", sampling.random_side(seed)))
+    # Both splits are drawn at once, so the repeated rows are stored once.
+    sides = {"side": sampling.random_side(seed), "inner": sampling.random_side(seed + 1)}
+    split = cut_lineage(rebalanced.withColumns(sides))
     train = split.where(F.col("side") == "train")
     test = split.where(F.col("side") == "test")
-    held = cut_lineage(train.withColumn("inner", sampling.random_side(seed + 1)))
     scores = forest.grid_search(
-        held.where(F.col("inner") == "train"), held.where(F.col("inner") == "test"), seed, parallelism=parallelism
+        train.where(F.col("inner") == "train"), train.where(F.col("inner") == "test"), seed, parallelism=parallelism
     )
+    scores = forest.save_tuning(scores, os.path.join(work_dir, "tuning"))
     best = forest.best_candidate(scores)
-    model = _refit_best(train, best, seed)
+    model = refit_best(train, best, seed)
     model_path = os.path.join(work_dir, "forest")
     forest.save_model(model, model_path)
     summary, confusion = _winner_summary(spark, best, forest.score(model, test), work_dir)
@@ -252,9 +264,10 @@ def train_leak_free(contacts: DataFrame, work_dir: str, seed: int = SEED, parall
     fit_part, _ = sampling.rebalance(train.where(F.col("inner") == "train"))
     validation = train.where(F.col("inner") == "test")
     scores = forest.grid_search(cut_lineage(fit_part), validation, seed, parallelism=parallelism)
+    scores = forest.save_tuning(scores, os.path.join(work_dir, "tuning"))
     best = forest.best_candidate(scores)
     train_rebalanced, _ = sampling.rebalance(train)
-    model = _refit_best(train_rebalanced, best, seed)
+    model = refit_best(train_rebalanced, best, seed)
     model_path = os.path.join(work_dir, "forest")
     forest.save_model(model, model_path)
     summary, confusion = _winner_summary(spark, best, forest.score(model, test), work_dir)
@@ -278,22 +291,22 @@ def _campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "campaign")
 
 
-def _work_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+def tables_work_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     key = tables_key(tables_dir)
     return work_path(spark, "campaign", key, *parts)
 
 
 def model_dir(spark: SparkSession, tables_dir: str) -> str:
     """Where the saved encoders and tuned forest for a set of tables are kept."""
-    return _work_dir(spark, tables_dir, "model")
+    return tables_work_dir(spark, tables_dir, "model")
 
 
 def prepare_features_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode the campaign table, saving encoders and Parquet examples; returns the examples."""
     return prepare_features(
         _campaign(spark, tables_dir),
-        _work_dir(spark, tables_dir, "prepared", "encoders"),
-        _work_dir(spark, tables_dir, "prepared", "examples"),
+        tables_work_dir(spark, tables_dir, "prepared", "encoders"),
+        tables_work_dir(spark, tables_dir, "prepared", "examples"),
     )
 
 
@@ -301,20 +314,20 @@ def prepare_features_from_files_query(spark: SparkSession, tables_dir: str) -> D
     """Feature preparation from raw campaign CSV lines, with quarantine; returns the examples."""
     return prepare_features_from_files(
         L.read_lines(spark, table_path(tables_dir, "campaign_lines")),
-        _work_dir(spark, tables_dir, "from_files", "encoders"),
-        _work_dir(spark, tables_dir, "from_files", "examples"),
-        _work_dir(spark, tables_dir, "from_files", "rejected"),
+        tables_work_dir(spark, tables_dir, "from_files", "encoders"),
+        tables_work_dir(spark, tables_dir, "from_files", "examples"),
+        tables_work_dir(spark, tables_dir, "from_files", "rejected"),
     )
 
 
 def encode_new_contacts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode raw contact lines with saved encoders, setting unusable lines aside."""
-    path = _work_dir(spark, tables_dir, "new_contacts", "encoders")
+    path = tables_work_dir(spark, tables_dir, "new_contacts", "encoders")
     enc.save_encoders(enc.fit_encoders(_campaign(spark, tables_dir).drop("duration")), path)
     examples, quarantine = encode_new_contacts(
         enc.load_encoders(path), L.read_lines(spark, table_path(tables_dir, "campaign_lines"))
     )
-    quarantine.write.mode("overwrite").parquet(_work_dir(spark, tables_dir, "new_contacts", "rejected"))
+    quarantine.write.mode("overwrite").parquet(tables_work_dir(spark, tables_dir, "new_contacts", "rejected"))
     return examples
 
 
@@ -445,13 +458,13 @@ def threshold_sweep_saved_model(spark: SparkSession, tables_dir: str) -> DataFra
 
 def train_classifier_reference_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole training job that oversamples before a random split (copies may leak)."""
-    result = train_oversample_first(_campaign(spark, tables_dir), _work_dir(spark, tables_dir, "oversample_first"))
+    result = train_oversample_first(_campaign(spark, tables_dir), tables_work_dir(spark, tables_dir, "oversample_first"))
     return result.summary
 
 
 def train_classifier_leak_free(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole training job that splits by contact before oversampling."""
-    result = train_leak_free(_campaign(spark, tables_dir), _work_dir(spark, tables_dir, "leak_free"))
+    result = train_leak_free(_campaign(spark, tables_dir), tables_work_dir(spark, tables_dir, "leak_free"))
     return result.summary
 
 
