@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from verba.operators import audit, entities, history, quality, versions
+from verba.operators import audit, commitments, entities, history, quality, spellings, versions
 from verba.session import read_table
 
 EXECUTION_COLUMNS = ["institution_id", "contract_value", "total_value"]
@@ -133,3 +133,13 @@ def overrun_at_year_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-id audit as it stood at each year end, to show how later revisions restated it."""
     rows = _executions(spark, tables_dir, ["execution_id", "recorded_at", *EXECUTION_COLUMNS])
     return history.overrun_at_year_end(rows, _institutions(spark, tables_dir))
+
+
+def contracts_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contracts running per institution and month, with their full value."""
+    return commitments.contracts_under_way(read_table(spark, tables_dir, "executions"))
+
+
+def registry_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names registered in several spellings, which split one entity into several groups of the per-entity audit."""
+    return spellings.registry_name_variants(_institutions(spark, tables_dir))
