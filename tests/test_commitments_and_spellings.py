@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import unicodedata
 from decimal import Decimal as D
 
 import pytest
@@ -42,7 +43,8 @@ def test_contracts_run_from_first_to_last_month(spark):
 
 
 def test_alike_names_differ_in_case_space_and_composition_only(spark):
-    composed, decomposed = "São João", "São João"
+    composed = "São João"
+    decomposed = unicodedata.normalize("NFD", "São\xa0João")
     names = [
         (1, "1", composed), (2, "1", composed.upper() + "  "), (3, "1", decomposed), (3, "1", decomposed),
         (4, "1", "Sao Joao"), (5, "1", "São-João"), (6, "2", composed), (-1, "2", composed.upper()), (7, None, "A"), (8, None, "a"),

@@ -29,6 +29,8 @@ DIGITS_PATTERN = r"^[0-9]+$"
 QUOTED_FIELD = '("[^"]*+(?:""[^"]*+)*+"|[^;]*+);'
 
 MONEY_TYPE = "decimal(18,2)"
+# Digits before the point that the widest decimal with cents can hold.
+MOST_WHOLE_DIGITS = 36
 WHOLE_UNITS_TYPE = "decimal(10,0)"
 # The largest whole-unit amount: ten digits.
 WHOLE_UNITS_LIMIT = 10**10

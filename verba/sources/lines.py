@@ -27,6 +27,7 @@ from verba.functions.parse import (
     is_blank,
     quoted_field,
     is_digits,
+    MOST_WHOLE_DIGITS,
     parse_amount,
     parse_day_first_date,
     parse_long,
@@ -47,6 +48,10 @@ from verba.schemas import (
 
 KEY = ["file_name", "line_no"]
 
+DEFAULT_ENCODING = "UTF-8"
+# Input splits whose line counts may be broadcast: about 200 bytes each, so 100 MB at most.
+BROADCAST_SPLITS = 500_000
+
 
 def read_lines(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
     """Read export lines: a line table (Parquet with file_name, line_no, value) or raw text files."""
@@ -55,16 +60,21 @@ def read_lines(spark: SparkSession, location: str, fmt: str = "parquet") -> Data
     return spark.read.parquet(location).select(*KEY, "value")
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, manifest: DataFrame | None = None) -> DataFrame:
     """Raw text files as a line table, numbering lines 1, 2, ... within each file.
 
-    Files are split across tasks as usual. Every split knows its byte
-    offset in the file (``_metadata.file_block_start``) and reads its lines
-    in order, so a line's number is the count of lines in the earlier
-    splits of its file plus its position in its own split. Only one row
-    per split is aggregated and joined back; lines are never grouped or
-    sorted. Lines end at '\n' only, so a trailing carriage return stays
-    in the value (the parsers remove it).
+    `manifest` has one row per file with its `path`, as Spark reports it, the
+    `file_name` to use and the character `encoding`. Files that it does not list
+    keep their own name and are UTF-8. Lines are found in the raw bytes and
+    decoded afterwards, so files in any encoding that keeps ASCII as it is, such
+    as ISO-8859-1, are split across tasks as well.
+
+    Every split knows its byte offset in the file
+    (``_metadata.file_block_start``) and reads its lines in order, so a line's
+    number is the count of lines in the earlier splits of its file plus its
+    position in its own split. Only one row per split is aggregated and joined
+    back; lines are never grouped or sorted. Lines end at '\n' only, so a
+    trailing carriage return stays in the value (the parsers remove it).
     """
     raw = spark.read.option("lineSep", "\n").text(path).select(
         "value",
@@ -76,11 +86,20 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     blocks = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    # One row per input split: bounded by the scan's own task count, which the
-    # driver already plans with, so broadcasting it never ships the lines.
-    numbered = raw.join(F.broadcast(blocks.select("_path", "_block", "_first", "_before")), ["_path", "_block"])
+    blocks = blocks.select("_path", "_block", "_first", "_before")
+    # A file has one split more at most than its share of the scan's partitions.
+    if len(raw.inputFiles()) + raw.rdd.getNumPartitions() <= BROADCAST_SPLITS:
+        blocks = F.broadcast(blocks)
+    numbered = raw.join(blocks, ["_path", "_block"])
+    name, value = F.col("file_name"), F.col("value")
+    if manifest is not None:
+        listed = manifest.select(F.col("path").alias("_path"), F.col("file_name").alias("_name"), "encoding")
+        numbered = numbered.join(listed, "_path", "left")
+        name = F.coalesce("_name", name)
+        decoded = F.call_function("decode", value.cast("binary"), F.col("encoding"))
+        value = F.when(F.col("encoding") != DEFAULT_ENCODING, decoded).otherwise(value)
     line_no = F.col("_before") + (F.col("_row") - F.col("_first")) + F.lit(1)
-    return numbered.select("file_name", line_no.cast("bigint").alias("line_no"), "value")
+    return numbered.select(name.alias("file_name"), line_no.cast("bigint").alias("line_no"), value.alias("value"))
 
 
 def typed_field(raw: Column, data_type) -> Column:
@@ -88,10 +107,10 @@ def typed_field(raw: Column, data_type) -> Column:
     if isinstance(data_type, LongType):
         return parse_long(raw)
     if isinstance(data_type, DecimalType):
-        cents = parse_amount(raw)
         if data_type.scale == 0:
-            return whole_units(cents).cast(data_type)
-        return cents.cast(data_type)
+            # Only the rounded value is bounded, not how many zeros pad it.
+            return whole_units(parse_amount(raw, MOST_WHOLE_DIGITS)).cast(data_type)
+        return parse_amount(raw).cast(data_type)
     if isinstance(data_type, DateType):
         return parse_day_first_date(raw)
     if isinstance(data_type, DoubleType):
@@ -155,6 +174,20 @@ def scan_institution_lines(lines: DataFrame) -> DataFrame:
     return scan_with_schema(lines, INSTITUTION_SCHEMA, "institution_id", empty_strings_null=True)
 
 
+def load_registry_files(spark: SparkSession, path: str, manifest: DataFrame) -> DataFrame:
+    """Registry rows from text exports whose encoding differs from file to file.
+
+    `manifest` tells each file's encoding as for `read_text_lines`. Names come
+    out as written: case, spaces and the composition of accents are kept.
+    Returns file_name, encoding and the registry's columns.
+    """
+    rows = scan_institution_lines(read_text_lines(spark, path, manifest))
+    names = [f.name for f in INSTITUTION_SCHEMA.fields]
+    encodings = manifest.select("file_name", "encoding")
+    known = rows.join(encodings, "file_name", "left")
+    return known.select("file_name", F.coalesce("encoding", F.lit(DEFAULT_ENCODING)).alias("encoding"), *names)
+
+
 def scan_campaign_lines(lines: DataFrame) -> DataFrame:
     """Campaign CSV lines as typed contacts; header lines skipped wherever they occur."""
     return scan_with_schema(lines, CAMPAIGN_SCHEMA, "age", empty_strings_null=False)
