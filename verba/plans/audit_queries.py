@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from verba.operators import audit, commitments, entities, history, quality, spellings, versions
-from verba.session import read_table
+from verba.operators import audit, commitments, distributions, entities, history, quality, spellings, versions
+from verba.session import read_table, tables_key, work_path
 
 EXECUTION_COLUMNS = ["institution_id", "contract_value", "total_value"]
 
@@ -143,3 +143,11 @@ def contracts_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
 def registry_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names registered in several spellings, which split one entity into several groups of the per-entity audit."""
     return spellings.registry_name_variants(_institutions(spark, tables_dir))
+
+
+def overrun_quantiles_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How overruns are distributed within each institution type, from summaries kept per export month."""
+    folder = work_path(spark, "overrun-summaries", tables_key(tables_dir))
+    rows = _executions(spark, tables_dir, [*EXECUTION_COLUMNS, "recorded_at"])
+    distributions.summarise_months(rows, _institutions(spark, tables_dir), folder)
+    return distributions.overrun_quantiles(spark, folder)

@@ -19,7 +19,7 @@ from verba.ml import encoding as enc
 from verba.ml import forest
 from verba.operators import metrics, sampling
 from verba.schemas import CAMPAIGN_SCHEMA, CATEGORICAL_FEATURES, LABEL_SOURCE, NUMERIC_FEATURES
-from verba.session import cut_lineage, read_table, table_path, tables_key, work_path
+from verba.session import cut_lineage, path_exists, read_table, table_path, tables_key, work_path
 from verba.sources import lines as L
 
 SEED = forest.DEFAULT_SEED
@@ -188,14 +188,8 @@ def build_campaign_model(contacts: DataFrame, model_dir: str, seed: int = SEED,
 
 
 def _model_saved(spark: SparkSession, model_dir: str) -> bool:
-    """True when all saved parts exist (checked through Hadoop, so any file system works)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for part in ("encoders/metadata", "tuning", "forest/metadata"):
-        path = jvm.org.apache.hadoop.fs.Path(os.path.join(model_dir, part))
-        if not path.getFileSystem(conf).exists(path):
-            return False
-    return True
+    """True when all saved parts exist."""
+    return all(path_exists(spark, os.path.join(model_dir, part)) for part in ("encoders/metadata", "tuning", "forest/metadata"))
 
 
 def load_campaign_model(model_dir: str) -> tuple[PipelineModel, RandomForestClassificationModel]:
