@@ -45,7 +45,7 @@ LEAST_SAMPLE = 50
 FILE_BYTES = 16 << 20
 # Parts of texts whose ids a worker remembers, about 150 bytes each.
 CACHED_PARTS = 500_000
-ENCODED_AT_ONCE = 10_000
+ENCODED_AT_ONCE = 2_000
 # A word that ends in a Latin letter and other ASCII signs after it.
 SIGNS_AFTER_LETTER = r"(?s)^(?P<stem>.*[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{24F}])(?P<signs>[!-@\[-`{-~]+)$"
 
@@ -73,22 +73,34 @@ class PieceIds:
         self.rows: dict[str, int] = {"": 0}
         self.ends, self.ids = np.array([0, 0]), np.array([], self.dtype)
 
-    def _look_up(self, parts: pa.Array) -> np.ndarray:
-        """The row of each part in the table, which new ones join."""
+    def _look_up(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row of each part in a table of ids, and that table: the remembered parts, then new ones.
+
+        New parts are remembered as long as there is room. A full table stays,
+        since it holds the frequent parts, unless most of the parts are new to it.
+        """
         coded = parts.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if len(self.rows) + len(distinct) > CACHED_PARTS:
+        rows = list(map(self.rows.get, distinct))
+        full = len(self.rows) + rows.count(None) > CACHED_PARTS
+        if full and 2 * rows.count(None) > len(rows):
             self._forget()
-        rows = self.rows
-        new = [part for part in distinct if part not in rows]
+            rows, full = list(map(self.rows.get, distinct)), len(distinct) > CACHED_PARTS
+        places = [place for place, row in enumerate(rows) if row is None]
+        new = [distinct[place] for place in places]
         ends, ids = [self.ends], [self.ids]
         for at in range(0, len(new), ENCODED_AT_ONCE):
             encoded = [one.ids for one in self.tokenizer.encode_batch_fast(new[at : at + ENCODED_AT_ONCE], add_special_tokens=False)]
-            ends.append(np.cumsum([len(one) for one in encoded]) + ends[-1][-1])
+            ends.append(np.cumsum(np.fromiter(map(len, encoded), np.int64)) + ends[-1][-1])
             ids.append(np.fromiter(chain.from_iterable(encoded), self.dtype))
-        self.ends, self.ids = np.concatenate(ends), np.concatenate(ids)
-        rows.update(zip(new, range(len(self.ends) - 1 - len(new), len(self.ends) - 1)))
-        return np.array([rows[part] for part in distinct], np.int64)[coded.indices.to_numpy(zero_copy_only=False)]
+        ends, ids = np.concatenate(ends), np.concatenate(ids)
+        first = len(self.ends) - 1
+        if not full:
+            self.rows.update(zip(new, range(first, first + len(new))))
+            self.ends, self.ids = ends, ids
+        numbers = np.array([-1 if row is None else row for row in rows], np.int64)
+        numbers[places] = np.arange(first, first + len(new))
+        return numbers[coded.indices.to_numpy(zero_copy_only=False)], ends, ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, `END_ID` after each, and where each text's ids start (one more than texts)."""
@@ -115,8 +127,8 @@ class PieceIds:
         stems, signs = (pc.struct_field(cut, name) for name in ("stem", "signs"))
         stems = pc.binary_join_element_wise("", pc.coalesce(stems, words), " ")
         rest = pa.array([""] * (len(sizes) + 1))
-        parts = self._look_up(pa.concat_arrays([stems, first, rest[:1], pc.fill_null(signs, ""), rest]))
-        ends, ids = _gathered(self.ends, self.ids, parts.reshape(2, -1).T.ravel())
+        parts, ends, ids = self._look_up(pa.concat_arrays([stems, first, rest[:1], pc.fill_null(signs, ""), rest]))
+        ends, ids = _gathered(ends, ids, parts.reshape(2, -1).T.ravel())
         ends, ids = np.append(ends[::2], ends[-1] + 1), np.append(ids, self.dtype.type(END_ID))
 
         order = np.insert(order, firsts + sizes, len(ends) - 2)
