@@ -46,6 +46,8 @@ FILE_BYTES = 16 << 20
 # Parts of texts whose ids a worker remembers, about 150 bytes each.
 CACHED_PARTS = 500_000
 ENCODED_AT_ONCE = 2_000
+# Bytes of text that a worker encodes in one go.
+ENCODED_BYTES = 6 << 20
 # A word that ends in a Latin letter and other ASCII signs after it.
 SIGNS_AFTER_LETTER = r"(?s)^(?P<stem>.*[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{24F}])(?P<signs>[!-@\[-`{-~]+)$"
 
@@ -140,7 +142,10 @@ def _gathered(ends: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> tuple[np.n
     """The given rows of a table of lists, laid end to end: row k spans ids[ends[k]:ends[k + 1]]."""
     lengths = np.diff(ends)[rows]
     after = np.concatenate(([0], np.cumsum(lengths)))
-    return after, ids[np.repeat(ends[rows] - after[:-1], lengths) + np.arange(after[-1])]
+    # The longest array here, so in four bytes if they do.
+    places = np.arange(after[-1], dtype=np.int32 if max(after[-1], ends[-1]) < 1 << 31 else np.int64)
+    places += np.repeat((ends[rows] - after[:-1]).astype(places.dtype), lengths)
+    return after, ids[places]
 
 
 @lru_cache(maxsize=1)
@@ -172,11 +177,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str) -> None
 
 def _compress(batches: Iterator[pa.RecordBatch], tokenizer_file: str, dictionary: bytes) -> Iterator[pa.RecordBatch]:
     compressor = zstandard.ZstdCompressor(dict_data=_dictionary(dictionary))
-    for batch in slices_of_text(batches, "text"):
+    for batch in slices_of_text(batches, "text", ENCODED_BYTES):
         ids, starts = _piece_ids(tokenizer_file).encode(batch["text"])
         frames = [compressor.compress(ids[a:b].tobytes()) for a, b in zip(starts[:-1], starts[1:])]
         columns = [batch["doc_id"], pa.array(np.diff(starts)), pa.array(frames, pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "frame"])
+        # Workers outlive their tasks, beside a JVM that needs the memory next.
+        pa.default_memory_pool().release_unused()
 
 
 def _file_parts(batches: Iterator[pa.RecordBatch], tokenizer_file: str, dictionary: bytes) -> Iterator[pa.RecordBatch]:
