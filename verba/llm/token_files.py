@@ -44,10 +44,10 @@ DICTIONARY_BYTES = 64 << 10
 LEAST_SAMPLE = 50
 FILE_BYTES = 16 << 20
 # Parts of texts whose ids a worker remembers, about 150 bytes each.
-CACHED_PARTS = 500_000
+CACHED_PARTS = 300_000
 ENCODED_AT_ONCE = 2_000
 # Bytes of text that a worker encodes in one go.
-ENCODED_BYTES = 6 << 20
+ENCODED_BYTES = 4 << 20
 # A word that ends in a Latin letter and other ASCII signs after it.
 SIGNS_AFTER_LETTER = r"(?s)^(?P<stem>.*[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{24F}])(?P<signs>[!-@\[-`{-~]+)$"
 
