@@ -134,6 +134,17 @@ def test_grid_search_scores_every_threshold_and_saved_model_predicts_the_same(sp
         assert pred == (1.0 if p1 / t1 > (1 - p1) / t0 else 0.0)
 
 
+def test_cut_deep_forest_scores_as_shallow_ones_do(spark, sf0001):
+    campaign = read_table(spark, sf0001, "campaign")
+    rows = sampling.rebalance(enc.encode(enc.fit_encoders(campaign.drop("duration")), campaign, ["contact_id"]))[0].cache()
+    deep = forest.fit_forest(rows, forest.ForestSettings(10, 10, 5), 7)
+    scored = forest.probability_by_depth(deep, rows, [1, 4, 10]).collect()
+    for depth in (1, 4, 10):
+        shallow = forest.fit_forest(rows, forest.ForestSettings(depth, 10, 5), 7)
+        expected = forest.positive_probability(shallow, rows).select("label", "probability_1").collect()
+        assert [(r.label, r.probability_1) for r in scored if r.max_depth == depth] == [tuple(r) for r in expected]
+
+
 def test_leak_free_split_puts_no_contact_on_both_sides(spark, sf001):
     campaign = read_table(spark, sf001, "campaign")
     sided = campaign_jobs.hashed_examples(campaign, enc.fit_encoders(campaign.drop("duration")))
