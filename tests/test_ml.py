@@ -12,7 +12,8 @@ from verba.ml import encoding as enc
 from verba.ml import forest
 from verba.operators import metrics, sampling
 from verba.plans import campaign_jobs
-from verba.session import read_table
+from verba.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from verba.session import read_table, spread
 
 
 def test_indexing_and_one_hot_follow_frequency_then_value(spark):
@@ -180,3 +181,27 @@ def test_first_trees_of_one_forest_stand_for_smaller_forests(spark, sf0001, monk
     for trees, model in ((1, fitted[0].trees[0]), (3, fitted[0])):
         expected = [r.probability[1] for r in model.transform(rows).select("probability").collect()]
         assert [r.probability_1 for r in found if r.num_trees == trees] == pytest.approx(expected)
+
+
+def test_contacts_stored_in_one_block_are_trained_on_by_all_cores(spark, monkeypatch):
+    # Made-up contacts: one file, which one task reads.
+    number = lambda name: (F.col("id") % 97).cast("double").alias(name)
+    text = lambda name: F.concat(F.lit("v"), F.col("id") % 3).alias(name)
+    columns = [number(c) for c in NUMERIC_FEATURES] + [text(c) for c in CATEGORICAL_FEATURES]
+    answer = F.when(F.col("id") % 5 == 0, "yes").otherwise("no").alias("y")
+    folder = scratch_dir()
+    contacts = spark.range(0, 120_000, 1, 1).select(F.col("id").alias("contact_id"), F.lit(1.0).alias("duration"), *columns, answer)
+    contacts.write.parquet(os.path.join(folder, "campaign.parquet"))
+    searched = []
+    monkeypatch.setattr(forest, "grid_search", lambda fit_rows, *args, **options: searched.append(fit_rows))
+    campaign_jobs.tune_forest(spark, folder)
+    held = [r["count"] for r in searched[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert len(held) >= spark.sparkContext.defaultParallelism and max(held) < 1.5 * sum(held) / len(held)
+    read = campaign_jobs.spread_campaign(spark, folder)
+    assert read.columns == contacts.columns and read.exceptAll(contacts).isEmpty() and read.count() == 120_000
+
+
+def test_small_tables_are_read_as_they_are_stored(spark, sf0001):
+    contacts = read_table(spark, sf0001, "campaign")
+    assert spread(contacts) is contacts
+    assert spread(contacts.limit(0)).count() == 0

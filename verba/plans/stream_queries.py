@@ -75,7 +75,7 @@ def ingest_execution_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_contacts_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contacts scored as they arrive with the saved encoders and tuned forest."""
-    contacts = read_table(spark, tables_dir, "campaign")
+    contacts = campaign_jobs.spread_campaign(spark, tables_dir)
     encoders, model = campaign_jobs.saved_campaign_model(contacts, campaign_jobs.model_dir(spark, tables_dir))
     output = score_contacts_stream(
         _stream(spark, tables_dir, "campaign"), encoders, model, _work(spark, tables_dir, "score_contacts")

@@ -24,7 +24,9 @@ def score_contacts_stream(
 ) -> str:
     """Score a stream of contacts until available input is consumed; returns the output folder."""
     output = os.path.join(work_dir, "scores")
-    examples = enc.encode(encoders, contacts.drop("duration"), ["contact_id"])
+    # One file can hold a whole batch, which a single task would score.
+    dealt = contacts.drop("duration").repartition(contacts.sparkSession.sparkContext.defaultParallelism)
+    examples = enc.encode(encoders, dealt, ["contact_id"])
     scored = forest.score(model, examples).select("contact_id", "probability_1", "prediction")
     query = (
         scored.writeStream.format("parquet")
